@@ -342,3 +342,70 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "dt", "F", "DataFrame", "SparkSession", "Books", "bounded_broadcast", "cascades", "corrections",
     "ingest", "quality", "stats", "close_months", "monthly_totals", "reports", "views",
     "LOADED_TABLES", "load_tables", "DEFAULT_NOW", "annotations"}]
+
+
+# Streams -------------------------------------------------------------------
+# Each stream reads the table's file from the data folder as a file stream,
+# runs until everything available is processed, and returns the final table
+# read back from its output under the session's checkpoint folder.
+
+def _stream_dir(spark, name):
+    from crewbooks.session import work_dir
+    return work_dir(spark, name)
+
+
+def stream_price_jobs(spark, data_dir):
+    """Prices built by the materials stream."""
+    from crewbooks.streaming.costing import run_costing_stream
+    h = run_costing_stream(spark, data_dir, data_dir, _stream_dir(spark, "prices"),
+                           file_glob="expendables.parquet")
+    return h.prices_t.read()
+
+
+def stream_unpriced_job_alerts(spark, data_dir):
+    """Alerts raised by the materials stream for jobs with a NULL price."""
+    from crewbooks.streaming.costing import run_costing_stream
+    h = run_costing_stream(spark, data_dir, data_dir, _stream_dir(spark, "alerts"),
+                           file_glob="expendables.parquet", alerts=True)
+    return h.alerts_t.read()
+
+
+def stream_monthly_totals(spark, data_dir):
+    """Monthly totals kept up to date by the materials stream."""
+    from crewbooks.streaming.costing import run_costing_stream
+    h = run_costing_stream(spark, data_dir, data_dir, _stream_dir(spark, "totals"),
+                           file_glob="expendables.parquet", totals=True)
+    return h.read_totals()
+
+
+def stream_split_wages(spark, data_dir):
+    """Wages split from prices arriving on a stream."""
+    from crewbooks.streaming.costing import run_costing_stream, run_wage_stream
+    root = _stream_dir(spark, "wages")
+    h = run_costing_stream(spark, data_dir, data_dir, root + "/pricing", file_glob="expendables.parquet")
+    w = run_wage_stream(spark, h.prices_t.root, data_dir, root + "/split")
+    return w.wages_t.read()
+
+
+def stream_price_changes(spark, data_dir):
+    """The prices table after a stream of manual price changes."""
+    from crewbooks.streaming.corrections import run_price_change_stream
+    h = run_price_change_stream(spark, data_dir, data_dir, _stream_dir(spark, "price-changes"),
+                                file_glob="price_changes.parquet")
+    return h.current()
+
+
+def stream_ingest_job_requests(spark, data_dir):
+    """Outcomes of job requests ingested as a stream."""
+    from crewbooks.streaming.requests import run_ingest_stream
+    h = run_ingest_stream(spark, data_dir, data_dir, _stream_dir(spark, "ingest"), DEFAULT_NOW,
+                          file_glob="job_requests.parquet")
+    return h.read("outcomes")
+
+
+def stream_close_month(spark, data_dir):
+    """Month requests closed as a stream."""
+    from crewbooks.streaming.requests import run_close_month_stream
+    h = run_close_month_stream(spark, data_dir, data_dir, _stream_dir(spark, "close-month"), DEFAULT_NOW,
+                               file_glob="month_requests.parquet")
+    return h.read()

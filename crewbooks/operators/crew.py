@@ -106,3 +106,28 @@ FROM executants e
 WHERE e.worker IN (SELECT id FROM workers) AND e.job IN (SELECT id FROM jobs)
 GROUP BY e.job
 """
+
+RESOLVE_CREW_SQL = """
+WITH r AS (SELECT DISTINCT request_id, crew FROM job_requests WHERE crew IS NOT NULL),
+p AS (
+  SELECT request_id, CASE WHEN json_valid(crew) THEN json_type(crew) END AS jt,
+    CASE WHEN json_valid(crew) THEN json_type(crew, '$[*]') END AS et,
+    CASE WHEN json_valid(crew) THEN json_extract_string(crew, '$[*]') END AS names
+  FROM r
+),
+p2 AS (SELECT *, (jt IS NOT DISTINCT FROM 'ARRAY'
+                  AND coalesce(list_bool_and(list_transform(et, lambda x: x = 'VARCHAR')), true)) AS good FROM p),
+e AS (SELECT request_id, unnest(names) AS entry, CAST(unnest(range(len(names))) AS INT) AS position
+      FROM p2 WHERE good),
+w AS (SELECT name || ' ' || surname AS fn, count(*) AS n, min(id) AS id FROM workers
+      WHERE name IS NOT NULL AND surname IS NOT NULL GROUP BY 1),
+m AS (SELECT e.request_id, e.position, e.entry, coalesce(w.n, 0) AS n,
+        CASE WHEN w.n = 1 THEN w.id END AS worker_id FROM e LEFT JOIN w ON w.fn = e.entry)
+SELECT request_id, position, entry, worker_id,
+  CASE WHEN n = 0 THEN 'unknown' WHEN n > 1 THEN 'ambiguous'
+       WHEN position > min(position) OVER (PARTITION BY request_id, worker_id) THEN 'repeated'
+       ELSE 'ok' END AS status
+FROM m
+UNION ALL
+SELECT request_id, NULL, NULL, NULL, 'bad_json' FROM p2 WHERE NOT good
+"""

@@ -9,6 +9,7 @@ from crewbooks.functions.calendar import month_number
 from crewbooks.functions.json_lists import is_bad_list, name_list
 from crewbooks.functions.money import NET_PERCENT, gross_up, share
 from crewbooks.operators.crew import crew_pairs, crew_size, distinct_requests, workers_by_full_name
+from crewbooks.operators.pricing import COSTS_CTE_SQL as _COSTS
 from crewbooks.sources.schemas import MONEY
 
 
@@ -151,7 +152,7 @@ WITH pairs AS (
   SELECT DISTINCT worker, job FROM executants
   WHERE worker IN (SELECT id FROM workers)
 ), sizes AS (SELECT job, count(*) AS n FROM pairs GROUP BY job),
-m AS (SELECT job_id, arg_min(camera, id) AS camera FROM expendables WHERE job_id IS NOT NULL GROUP BY job_id),
+m AS (SELECT job_id, arg_min_null(camera, id) AS camera FROM expendables WHERE job_id IS NOT NULL GROUP BY job_id),
 costs AS (
   SELECT j.id AS job_id,
     CAST(CASE WHEN j.types = 1 THEN CASE WHEN m.camera <= 8 THEN t.cost ELSE t.cost + 1000 * (m.camera - 8) END
@@ -164,3 +165,83 @@ SELECT p.worker AS worker_id, c.job_id,
                  ((2 * abs(CAST(round(c.cost * 100) AS HUGEINT)) + s.n) // (2 * s.n)) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) END AS DECIMAL(11,2)) AS wage
 FROM costs c JOIN pairs p ON p.job = c.job_id JOIN sizes s ON s.job = c.job_id
 """
+
+# Wage rows of all priced jobs, as DuckDB common table expressions ending in
+# ``wages`` (needs ``costs`` from the pricing module before it). Shares are
+# integer cents rounded half away from zero.
+WAGES_CTE_SQL = """
+pairs AS (
+  SELECT DISTINCT worker, job FROM executants WHERE worker IN (SELECT id FROM workers)
+), sizes AS (SELECT job, count(*) AS n FROM pairs GROUP BY job),
+wages AS (
+  SELECT p.worker AS worker_id, c.job_id,
+    CAST(CAST(sign(CAST(round(c.cost * 100) AS HUGEINT)) *
+      ((2 * abs(CAST(round(c.cost * 100) AS HUGEINT)) + s.n) // (2 * s.n)) AS DECIMAL(18,0))
+      * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(11,2)) AS wage
+  FROM costs c JOIN pairs p ON p.job = c.job_id JOIN sizes s ON s.job = c.job_id
+)"""
+
+# Gross-up of a decimal amount ``x`` in DuckDB: whole-unit ceiling of x*100/94.
+def gross_up_sql(x: str) -> str:
+    c = f"CAST(round({x} * 100) AS HUGEINT)"
+    return (f"CAST(CASE WHEN {c} >= 0 THEN ({c} + 93) // 94 ELSE -((-{c}) // 94) END "
+            f"AS DECIMAL(11,2))")
+
+
+# English month names, lower case, with their numbers.
+_MONTHS_SQL = ", ".join(f"('{m}', {i})" for i, m in enumerate(
+    ("january", "february", "march", "april", "may", "june", "july", "august",
+     "september", "october", "november", "december"), start=1))
+
+CLOSE_ALL_MONTHS_SQL = f"""
+WITH {_COSTS.strip()}, {WAGES_CTE_SQL.strip()},
+g AS (
+  SELECT w.worker_id, CAST(year(j.date) AS INT) AS year, CAST(month(j.date) AS INT) AS month,
+    sum(w.wage) AS net, count(DISTINCT w.job_id) AS job_count
+  FROM wages w JOIN jobs j ON j.id = w.job_id WHERE j.date IS NOT NULL GROUP BY ALL
+)
+SELECT worker_id, year, month, CAST(net AS DECIMAL(11,2)) AS wage_month,
+  {gross_up_sql("net")} AS wage_for_bill, job_count FROM g
+"""
+
+CLOSE_MONTH_SQL = f"""
+WITH {_COSTS.strip()}, {WAGES_CTE_SQL.strip()},
+tot AS (
+  SELECT w.worker_id, year(j.date) AS y, month(j.date) AS mo, sum(w.wage) AS net
+  FROM wages w JOIN jobs j ON j.id = w.job_id WHERE j.date IS NOT NULL GROUP BY ALL
+),
+r AS (SELECT DISTINCT request_id, year, month, workers FROM month_requests),
+p AS (
+  SELECT *, CASE WHEN json_valid(workers) THEN json_type(workers) END AS jt,
+    CASE WHEN json_valid(workers) THEN json_type(workers, '$[*]') END AS et,
+    CASE WHEN json_valid(workers) THEN json_extract_string(workers, '$[*]') END AS names
+  FROM r
+),
+p2 AS (SELECT *, (jt IS NOT DISTINCT FROM 'ARRAY'
+                  AND coalesce(list_bool_and(list_transform(et, lambda x: x = 'VARCHAR')), true)) AS good FROM p),
+e AS (SELECT request_id, year, month, unnest(names) AS entry,
+        CAST(unnest(range(len(names))) AS INT) AS position FROM p2 WHERE good),
+wk AS (SELECT name || ' ' || surname AS fn, count(*) AS n, min(id) AS id FROM workers
+       WHERE name IS NOT NULL AND surname IS NOT NULL GROUP BY 1),
+mn AS (SELECT * FROM (VALUES {_MONTHS_SQL}) v(n, k)),
+s AS (
+  SELECT e.request_id, e.position, e.year, e.month, CASE WHEN w.n = 1 THEN w.id END AS worker_id,
+    mn.k AS month_no,
+    CASE WHEN e.year IS NULL OR mn.k IS NULL THEN 'bad_month'
+         WHEN coalesce(w.n, 0) = 0 THEN 'unknown_worker'
+         WHEN w.n > 1 THEN 'ambiguous_worker' END AS pre
+  FROM e LEFT JOIN wk w ON w.fn = e.entry LEFT JOIN mn ON mn.n = lower(e.month)
+),
+f AS (
+  SELECT *, CASE WHEN pre IS NOT NULL THEN pre
+    WHEN row_number() OVER (PARTITION BY worker_id, year, month_no, pre ORDER BY request_id, position) > 1
+      THEN 'already_closed' ELSE 'ok' END AS status
+  FROM s
+)
+SELECT f.request_id, f.position, f.worker_id, f.year, f.month,
+  CASE WHEN status = 'ok' THEN CAST(t.net AS DECIMAL(11,2)) END AS wage_month,
+  CASE WHEN status = 'ok' THEN {gross_up_sql("t.net")} END AS wage_for_bill, status
+FROM f LEFT JOIN tot t ON t.worker_id = f.worker_id AND t.y = f.year AND t.mo = f.month_no
+UNION ALL
+SELECT request_id, NULL, NULL, year, month, NULL, NULL, 'bad_list' FROM p2 WHERE NOT good
+"""

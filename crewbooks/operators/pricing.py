@@ -133,7 +133,7 @@ def price_jobs(
 
 PRICE_JOBS_SQL = """
 WITH m AS (
-  SELECT job_id, arg_min(camera, id) AS camera FROM expendables
+  SELECT job_id, arg_min_null(camera, id) AS camera FROM expendables
   WHERE job_id IS NOT NULL GROUP BY job_id
 )
 SELECT j.id AS job_id,
@@ -152,3 +152,16 @@ SELECT id, job_id,
   (CAST(utp AS INT) + av + power_cable + corrugated + cable_channel) BETWEEN -32768 AND 32767 AS in_range
 FROM expendables
 """
+
+# Prices of all jobs, as a DuckDB common table expression named ``costs``.
+COSTS_CTE_SQL = """
+m AS (
+  SELECT job_id, arg_min_null(camera, id) AS camera,
+    arg_min_null(CAST(utp AS INT) + av + power_cable + corrugated + cable_channel, id) AS length_sum
+  FROM expendables WHERE job_id IS NOT NULL GROUP BY job_id
+), costs AS (
+  SELECT j.id AS job_id,
+    CAST(CASE WHEN j.types = 1 THEN CASE WHEN m.camera <= 8 THEN t.cost ELSE t.cost + 1000 * (m.camera - 8) END
+              WHEN j.types IN (2, 4) THEN t.cost WHEN j.types = 3 THEN t.cost * m.camera END AS DECIMAL(11,2)) AS cost
+  FROM jobs j JOIN job_types t ON j.types = t.id JOIN m ON m.job_id = j.id
+)"""

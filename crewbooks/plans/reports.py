@@ -273,8 +273,8 @@ def monthly_payroll_by_worker_id(closed: DataFrame, b: Books) -> DataFrame:
 
 JOB_OVERVIEW_SQL = """
 WITH m AS (
-  SELECT job_id, arg_min(camera, id) AS camera,
-    arg_min(CAST(utp AS INT) + av + power_cable + corrugated + cable_channel, id) AS length_sum
+  SELECT job_id, arg_min_null(camera, id) AS camera,
+    arg_min_null(CAST(utp AS INT) + av + power_cable + corrugated + cable_channel, id) AS length_sum
   FROM expendables WHERE job_id IS NOT NULL GROUP BY job_id
 ), crew AS (
   SELECT e.job, count(DISTINCT e.worker) AS worker_count FROM executants e
@@ -302,3 +302,48 @@ LATE_JOB_ENTRIES_SQL = """
 SELECT id AS job_id, date, created_at, CAST(date_diff('day', date, CAST(created_at AS DATE)) AS INT) AS days_late
 FROM jobs WHERE date IS NOT NULL AND date_diff('day', date, CAST(created_at AS DATE)) > 30
 """
+
+SITE_HISTORY_SQL = """
+WITH {costs},
+s AS (SELECT id, date, types,
+        lower(regexp_replace(regexp_replace(address, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS site
+      FROM jobs WHERE address IS NOT NULL)
+SELECT site, count(*) AS visits, min(date) AS first_date, max(date) AS last_date,
+  count(DISTINCT types) AS type_count, CAST(sum(c.cost) AS DECIMAL(21,2)) AS total_cost
+FROM s LEFT JOIN costs c ON c.job_id = s.id GROUP BY site
+"""
+
+TOP_EARNERS_PER_MONTH_SQL = """
+WITH {costs}, {wages},
+t AS (SELECT w.worker_id, CAST(year(j.date) AS INT) AS year, CAST(month(j.date) AS INT) AS month,
+        CAST(sum(w.wage) AS DECIMAL(11,2)) AS wage_month
+      FROM wages w JOIN jobs j ON j.id = w.job_id WHERE j.date IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY wage_month DESC, worker_id) AS INT) AS rank
+      FROM t WHERE wage_month IS NOT NULL)
+SELECT year, month, rank, worker_id, wage_month FROM r WHERE rank <= 10
+"""
+
+MONTHLY_PAYROLL_SQL = """
+WITH closed AS ({close_month}),
+pairs2 AS (SELECT DISTINCT worker, job FROM executants
+           WHERE worker IN (SELECT id FROM workers) AND job IN (SELECT id FROM jobs)),
+cnt AS (SELECT lower(strftime(j.date, '%B')) AS m, year(j.date) AS y, lower(w.name) AS n, count(*) AS job_count
+        FROM pairs2 p JOIN jobs j ON j.id = p.job JOIN workers w ON w.id = p.worker GROUP BY ALL)
+SELECT c.month || ' ' || CAST(c.year AS VARCHAR) AS month_year, w.name || ' ' || w.surname AS worker,
+  c.wage_month AS net_wage, c.wage_for_bill AS gross_wage, cnt.job_count
+FROM closed c JOIN workers w ON w.id = c.worker_id
+JOIN cnt ON cnt.m = lower(c.month) AND cnt.y = c.year AND cnt.n = lower(w.name)
+WHERE c.status = 'ok'
+"""
+
+
+def _fill(sql: str) -> str:
+    from crewbooks.operators.payroll import CLOSE_MONTH_SQL, WAGES_CTE_SQL
+    from crewbooks.operators.pricing import COSTS_CTE_SQL
+    return (sql.replace("{costs}", COSTS_CTE_SQL.strip()).replace("{wages}", WAGES_CTE_SQL.strip())
+            .replace("{close_month}", CLOSE_MONTH_SQL))
+
+
+SITE_HISTORY_SQL = _fill(SITE_HISTORY_SQL)
+TOP_EARNERS_PER_MONTH_SQL = _fill(TOP_EARNERS_PER_MONTH_SQL)
+MONTHLY_PAYROLL_SQL = _fill(MONTHLY_PAYROLL_SQL)

@@ -14,6 +14,7 @@ from crewbooks.session import build_session
 def spark():
     conf = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
     }

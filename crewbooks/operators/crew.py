@@ -14,7 +14,10 @@ def crew_pairs(executants: DataFrame, workers: DataFrame, jobs: DataFrame | None
     (and, if ``jobs`` is given, whose job is a known job).
 
     Repeated rows and pairs repeated under another id count once. The
-    existence tests are semi joins, so no worker or job column is carried.
+    pairs are hash-partitioned by ``job`` before removing repeats: a crew
+    has a handful of workers, so ``job`` spreads evenly (unlike ``worker``,
+    where a foreman holds a large share), and the crew counts and joins on
+    ``job`` that follow need no further shuffle.
     """
     pairs = executants.select("worker", "job").where(
         F.col("worker").isNotNull() & F.col("job").isNotNull()
@@ -22,7 +25,7 @@ def crew_pairs(executants: DataFrame, workers: DataFrame, jobs: DataFrame | None
     pairs = pairs.join(workers.select(F.col("id").alias("worker")), "worker", "left_semi")
     if jobs is not None:
         pairs = pairs.join(jobs.select(F.col("id").alias("job")), "job", "left_semi")
-    return pairs.distinct()
+    return pairs.repartition("job").distinct()
 
 
 def crew_size(pairs: DataFrame) -> DataFrame:

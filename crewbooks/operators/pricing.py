@@ -52,16 +52,16 @@ def material_length(expendables: DataFrame) -> DataFrame:
 def materials_rows(expendables: DataFrame) -> DataFrame:
     """The materials row of each job: its lowest-id expendables row.
 
-    Written as a grouped ``min`` over a struct led by ``id`` so that the
-    aggregation is partial (combined map-side) rather than a per-job sort.
+    Each column is taken with ``min_by(column, id)``, which keeps NULLs
+    and runs as a hash aggregate combined map-side, so it needs neither a
+    per-job sort nor a join back to the table.
     """
-    cols = ["id"] + list(LENGTH_COLUMNS) + ["camera"]
-    first = (
+    cols = list(LENGTH_COLUMNS) + ["camera"]
+    return (
         expendables.where(F.col("job_id").isNotNull())
         .groupBy("job_id")
-        .agg(F.min(F.struct(*cols)).alias("m"))
+        .agg(F.min("id").alias("id"), *[F.min_by(c, "id").alias(c) for c in cols])
     )
-    return first.select("job_id", *[F.col(f"m.{c}").alias(c) for c in cols])
 
 
 def price_rule(

@@ -344,6 +344,21 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "LOADED_TABLES", "load_tables", "DEFAULT_NOW", "annotations"}]
 
 
+def suggest_prices_for_unpriced_jobs(spark, data_dir):
+    """Suggested prices for jobs whose price is still missing after the
+    manual price changes, learnt from the manually priced jobs."""
+    from crewbooks.operators import suggest
+    b = _books(spark, data_dir)
+    corrected = corrections.apply_price_changes(b.costs, b["price_changes"], b["jobs"])
+    model = suggest.fit(suggest.training_rows(b.priced, corrected))
+    missing = corrected.where(F.col("cost").isNull()).select("job_id")
+    targets = b.priced.join(missing, "job_id", "left_semi").select(
+        "job_id", "types", "type_name", "camera", "length_sum")
+    out = suggest.suggest(targets, model)
+    return targets.join(out, "job_id").select(
+        "job_id", "type_name", "camera", "length_sum", "suggested_cost", "basis", "samples")
+
+
 # Streams -------------------------------------------------------------------
 # Each stream reads the table's file from the data folder as a file stream,
 # runs until everything available is processed, and returns the final table

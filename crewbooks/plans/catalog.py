@@ -162,6 +162,16 @@ def ambiguous_worker_names(spark, data_dir):
     return reports.ambiguous_worker_names(_books(spark, data_dir))
 
 
+def wage_split_remainders(spark, data_dir):
+    """Jobs whose rounded shares do not add up exactly to the price."""
+    return reports.wage_split_remainders(_books(spark, data_dir))
+
+
+def payroll_by_month(spark, data_dir):
+    """Workers paid, net and gross totals per calendar month."""
+    return reports.payroll_by_month(_books(spark, data_dir))
+
+
 # Data quality --------------------------------------------------------------
 
 def _loaded(spark, data_dir):

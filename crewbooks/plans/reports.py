@@ -231,6 +231,26 @@ def ambiguous_worker_names(b: Books) -> DataFrame:
     )
 
 
+def wage_split_remainders(b: Books) -> DataFrame:
+    """Per priced job with crew: the price, the sum of its separately
+    rounded shares and the difference left by rounding, which nothing
+    redistributes (500.00 over three is 166.67 each, 0.01 over the price)."""
+    w = b.wages.groupBy("job_id").agg(F.sum("wage").alias("wage_total"), F.count("*").alias("worker_count"))
+    return b.costs.where(F.col("cost").isNotNull()).join(w, "job_id").select(
+        "job_id", "cost", F.col("wage_total").cast(MONEY_SUM).alias("wage_total"), "worker_count",
+        (F.col("wage_total") - F.col("cost")).cast(MONEY_SUM).alias("remainder"),
+    ).where(F.col("remainder") != 0)
+
+
+def payroll_by_month(b: Books) -> DataFrame:
+    """Per calendar month: workers paid, total net pay and total to bill."""
+    return b.totals.groupBy("year", "month").agg(
+        F.count("*").alias("workers"),
+        F.sum("wage_month").cast(MONEY_SUM).alias("net_total"),
+        F.sum("wage_for_bill").cast(MONEY_SUM).alias("gross_total"),
+    )
+
+
 def monthly_payroll(closed: DataFrame, b: Books) -> DataFrame:
     """Closed months with name, net and gross pay and a job count merged
     over namesakes (month and first name matched ignoring case).
@@ -303,6 +323,14 @@ SELECT id AS job_id, date, created_at, CAST(date_diff('day', date, CAST(created_
 FROM jobs WHERE date IS NOT NULL AND date_diff('day', date, CAST(created_at AS DATE)) > 30
 """
 
+WAGE_SPLIT_REMAINDERS_SQL = """
+WITH {costs}, {wages},
+w AS (SELECT job_id, sum(wage) AS wage_total, count(*) AS worker_count FROM wages GROUP BY job_id)
+SELECT c.job_id, c.cost, CAST(w.wage_total AS DECIMAL(21,2)) AS wage_total, w.worker_count,
+  CAST(w.wage_total - c.cost AS DECIMAL(21,2)) AS remainder
+FROM costs c JOIN w ON w.job_id = c.job_id WHERE c.cost IS NOT NULL AND w.wage_total <> c.cost
+"""
+
 SITE_HISTORY_SQL = """
 WITH {costs},
 s AS (SELECT id, date, types,
@@ -345,5 +373,6 @@ def _fill(sql: str) -> str:
 
 
 SITE_HISTORY_SQL = _fill(SITE_HISTORY_SQL)
+WAGE_SPLIT_REMAINDERS_SQL = _fill(WAGE_SPLIT_REMAINDERS_SQL)
 TOP_EARNERS_PER_MONTH_SQL = _fill(TOP_EARNERS_PER_MONTH_SQL)
 MONTHLY_PAYROLL_SQL = _fill(MONTHLY_PAYROLL_SQL)

@@ -149,3 +149,32 @@ def test_delete_types(spark, sf0001, scratch, name):
     left = {r.id for r in parquet(spark, scratch, "job_types").collect()}
     for i in (5, 6):
         assert (i in left) == (rep[i] == "refused")
+
+
+def test_corrections_write_stamped_tables(spark, sf001, scratch):
+    built = dt.datetime(2024, 12, 31)
+    paths = jobs.run_corrections(spark, sf001, scratch, built, NOW)
+    b = Books.read(spark, sf001)
+    costs = parquet(spark, paths["costs"])
+    assert costs.count() == b.costs.count()
+    changed = costs.where("changed")
+    assert changed.where(F.col("updated_at") != F.lit(NOW)).count() == 0
+    assert costs.where("NOT changed").where(F.col("updated_at") != F.lit(built)).count() == 0
+    same = costs.alias("n").join(b.costs.alias("o"), "job_id").where(F.col("n.cost").eqNullSafe(F.col("o.cost")))
+    assert same.where("n.changed").count() == 0
+    rejected = parquet(spark, paths["rejected_changes"])
+    assert rejected.where("kind = 'price'").count() > 0
+    assert set(rejected.columns) >= {"change_id", "reason", "message", "kind"}
+    wages = parquet(spark, paths["wages"])
+    assert wages.count() == b.wages.count() and "last_change_id" in wages.columns
+
+
+def test_ingest_writes_rejections_with_messages(spark, sf0001, scratch):
+    reqs = read_table(spark, sf0001, "job_requests")
+    h = jobs.run_ingest(spark, sf0001, scratch, reqs, NOW, run_id=0)
+    rej = h.read("rejected")
+    assert rej.count() == h.read("outcomes").where("NOT accepted").count()
+    assert rej.where(F.col("message").isNull() | F.col("code").isNull()).count() == 0
+    logs = h.read("logs")
+    assert logs.where("error_code = 'NO ERROR' AND error_text = 'insert OK'").count() == \
+        h.read("outcomes").where("accepted").count()

@@ -42,3 +42,14 @@ def in_range(date: Column | str, start, end) -> Column:
     """Both ends included."""
     d = F.col(date) if isinstance(date, str) else date
     return d.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+
+
+def in_month(date: Column | str, year: int, month: str) -> Column:
+    """Dates in the named month (any case) of ``year``, as a range
+    predicate on the bare column, so Parquet statistics can skip data
+    (wrapping the column in functions would hide it from the reader)."""
+    names = [m.lower() for m in MONTH_NAMES]
+    if month is None or month.lower() not in names:
+        raise ValueError(f"not an English month name: {month!r}")
+    first, last = month_range(year, names.index(month.lower()) + 1)
+    return in_range(date, first, last)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewbooks.functions.calendar import in_range, month_name, month_number
+from crewbooks.functions.calendar import in_month, in_range, month_name, month_number
 from crewbooks.functions.dims import bounded_broadcast
 from crewbooks.functions.text import fold, full_name, site_key
 from crewbooks.operators.crew import crew_size
@@ -121,6 +121,13 @@ def worker_period_total(
     )
 
 
+def worker_month_total(b: Books, worker_id: int, year: int, month: str) -> DataFrame:
+    """One worker's pay in a named month (any case); always one row."""
+    jobs = b["jobs"].select(F.col("id").alias("job_id"), "date").where(in_month("date", year, month))
+    w = b.wages.join(jobs, "job_id").where(F.col("worker_id") == F.lit(worker_id))
+    return w.agg(F.sum("wage").cast(MONEY_SUM).alias("total_wage"), F.max("worker_id").alias("worker_id"))
+
+
 def worker_period_total_all(b: Books, start=dt.date(2024, 1, 1), end=dt.date(2024, 3, 31)) -> DataFrame:
     """Every worker's pay and job count over a pay period."""
     return _wages_in_range(b, start, end).groupBy("worker_id").agg(

@@ -29,7 +29,7 @@ def test_failed_conversions_are_set_aside(spark):
     rows = spark.createDataFrame([("1", "12", "3"), ("2", "lots", "1"), ("3", "5", "99999")],
                                  "id string, job_id string, utp string")
     ok, fails = load_rows(rows, "expendables", NOW)
-    assert sorted(r.id for r in ok.collect()) == [1, 3]
+    assert sorted(r.id for r in ok.collect()) == [1]
     assert sorted((r.row_id, r.column_name) for r in fails.collect()) == [("2", "job_id"), ("3", "utp")]
 
 

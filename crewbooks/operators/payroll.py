@@ -13,7 +13,7 @@ from crewbooks.operators.pricing import COSTS_CTE_SQL as _COSTS
 from crewbooks.sources.schemas import MONEY
 
 
-def split_wages(costs: DataFrame, pairs: DataFrame) -> DataFrame:
+def split_wages(costs: DataFrame, pairs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One wage row per crew pair of a priced job: the price divided by the
     crew size, each share rounded to cents on its own (nothing
     redistributes the remainder). A NULL price gives NULL wages; a job with
@@ -21,7 +21,9 @@ def split_wages(costs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     ``pairs`` are distinct ``(worker, job)`` pairs (see ``crew_pairs``).
     The crew size is a grouped count joined back on ``job`` rather than a
-    window, so a job with a huge crew is still combined map-side.
+    window, so a job with a huge crew is still combined map-side. Columns
+    named in ``carry`` (such as the job date) are passed through from
+    ``costs``, which saves later joins back to the jobs table.
     """
     sized = pairs.join(crew_size(pairs), "job")
     return (
@@ -30,25 +32,29 @@ def split_wages(costs: DataFrame, pairs: DataFrame) -> DataFrame:
             F.col("worker").alias("worker_id"),
             F.col("job_id"),
             share(F.col("cost"), F.col("worker_count")).alias("wage"),
+            *carry,
         )
     )
 
 
-def with_job_month(wages: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Wage rows with the calendar year and month (1..12) of their job."""
-    j = jobs.select(F.col("id").alias("job_id"), "date")
-    return wages.join(j, "job_id").select(
+def with_job_month(wages: DataFrame, jobs: DataFrame | None = None) -> DataFrame:
+    """Wage rows with the calendar year and month (1..12) of their job,
+    from a carried ``date`` column or else by joining ``jobs``."""
+    if "date" not in wages.columns:
+        wages = wages.join(jobs.select(F.col("id").alias("job_id"), "date"), "job_id")
+    return wages.select(
         "worker_id", "job_id", "wage",
         F.year("date").alias("year"), F.month("date").alias("month"),
     )
 
 
-def monthly_totals(wages: DataFrame, jobs: DataFrame, net_percent: int = NET_PERCENT) -> DataFrame:
+def monthly_totals(wages: DataFrame, jobs: DataFrame | None = None, net_percent: int = NET_PERCENT) -> DataFrame:
     """Net and gross pay per worker and calendar month of the job date.
 
     ``wage_month`` sums the non-NULL wages (NULL if all are NULL);
     ``wage_for_bill`` grosses it up; ``job_count`` counts distinct jobs.
-    Jobs with a NULL date are left out.
+    Jobs with a NULL date are left out. ``wages`` may carry the job
+    ``date``; otherwise it is looked up in ``jobs``.
     """
     m = with_job_month(wages, jobs).where(F.col("year").isNotNull())
     return (

@@ -51,12 +51,18 @@ class Books:
         """Distinct crew pairs of known workers on known jobs."""
         return crew_pairs(self.tables["executants"], self.tables["workers"], self.tables["jobs"])
 
+    @cached_property
+    def dated_wages(self) -> DataFrame:
+        """Wage rows carrying their job's date and type name."""
+        return split_wages(self.priced.select("job_id", "cost", "date", "type_name"), self.pairs,
+                           carry=("date", "type_name"))
+
     @cached_property
     def wages(self) -> DataFrame:
         """One wage row per crew pair of a priced job."""
-        return split_wages(self.costs, self.pairs)
+        return self.dated_wages.select("worker_id", "job_id", "wage")
 
     @cached_property
     def totals(self) -> DataFrame:
         """Net and gross pay per worker and calendar month."""
-        return monthly_totals(self.wages, self.tables["jobs"], self.net_percent)
+        return monthly_totals(self.dated_wages, net_percent=self.net_percent)

@@ -105,8 +105,9 @@ def jobs_per_worker_month_by_id(b: Books) -> DataFrame:
 
 
 def _wages_in_range(b: Books, start, end) -> DataFrame:
-    jobs = b["jobs"].select(F.col("id").alias("job_id"), "date").where(in_range("date", start, end))
-    return b.wages.join(jobs, "job_id")
+    """Wage rows of jobs dated in the range (the filter reaches the jobs
+    scan through the carried date)."""
+    return b.dated_wages.where(in_range("date", start, end))
 
 
 def worker_period_total(
@@ -123,8 +124,7 @@ def worker_period_total(
 
 def worker_month_total(b: Books, worker_id: int, year: int, month: str) -> DataFrame:
     """One worker's pay in a named month (any case); always one row."""
-    jobs = b["jobs"].select(F.col("id").alias("job_id"), "date").where(in_month("date", year, month))
-    w = b.wages.join(jobs, "job_id").where(F.col("worker_id") == F.lit(worker_id))
+    w = b.dated_wages.where(in_month("date", year, month) & (F.col("worker_id") == F.lit(worker_id)))
     return w.agg(F.sum("wage").cast(MONEY_SUM).alias("total_wage"), F.max("worker_id").alias("worker_id"))
 
 
@@ -148,10 +148,8 @@ def top_earners_per_month(b: Books, k: int = 10) -> DataFrame:
 
 def worker_pay_by_type(b: Books) -> DataFrame:
     """Pay and jobs per worker, job type and year."""
-    jobs = b["jobs"].select(F.col("id").alias("job_id"), "date", "types").where(F.col("date").isNotNull())
-    types = bounded_broadcast(b["job_types"].select(F.col("id").alias("types"), F.col("name").alias("type_name")))
     return (
-        b.wages.join(jobs, "job_id").join(types, "types")
+        b.dated_wages.where(F.col("date").isNotNull())
         .groupBy("worker_id", F.year("date").alias("year"), "type_name")
         .agg(
             F.sum("wage").cast(MONEY_SUM).alias("total_wage"),

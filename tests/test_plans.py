@@ -34,4 +34,4 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     df = catalog.worker_period_total(spark, sf0001)
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date" in plan
-    assert "ReadSchema: struct<id:bigint,date:date>" in plan
+    assert "ReadSchema: struct<id:bigint,date:date,types:bigint>" in plan

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbooks.functions.calendar import month_number
+from crewbooks.functions.dims import bounded_broadcast
 from crewbooks.functions.json_lists import is_bad_list, name_list
 from crewbooks.functions.money import NET_PERCENT, gross_up, share
 from crewbooks.operators.crew import crew_pairs, crew_size, distinct_requests, workers_by_full_name
@@ -69,6 +70,28 @@ def monthly_totals(wages: DataFrame, jobs: DataFrame | None = None, net_percent:
     )
 
 
+def requested_months(month_requests: DataFrame) -> DataFrame:
+    """Distinct ``(year, month)`` pairs (month 1..12) named by month
+    requests; requests with a bad year or month name name none."""
+    return (
+        month_requests.select("year", month_number("month").alias("month"))
+        .where(F.col("year").isNotNull() & F.col("month").isNotNull())
+        .distinct()
+    )
+
+
+def wages_in_months(dated_wages: DataFrame, months: DataFrame) -> DataFrame:
+    """Wage rows (carrying ``date``) of jobs dated in the given months.
+
+    A month request names a few months, so the month list is broadcast
+    once its size is checked, and only those wages are totalled.
+    """
+    m = bounded_broadcast(months.select(F.col("year").alias("_y"), F.col("month").alias("_m")))
+    return dated_wages.join(
+        m, (F.year("date") == F.col("_y")) & (F.month("date") == F.col("_m")), "left_semi"
+    )
+
+
 def close_months(
     month_requests: DataFrame,
     workers: DataFrame,

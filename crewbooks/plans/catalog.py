@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbooks.functions.dims import bounded_broadcast
-from crewbooks.operators import cascades, corrections, ingest, quality, stats
+from crewbooks.operators import cascades, corrections, ingest, payroll, quality, stats
 from crewbooks.operators.crew import crew_size_per_job as _crew_size_per_job
 from crewbooks.operators.crew import resolve_crew as _resolve_crew
 from crewbooks.operators.payroll import close_months, monthly_totals
@@ -57,14 +57,20 @@ def close_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return _books(spark, data_dir).totals
 
 
+def _requested_totals(b: Books) -> DataFrame:
+    """Monthly totals of just the months that month requests name."""
+    wages = payroll.wages_in_months(b.dated_wages, payroll.requested_months(b["month_requests"]))
+    return monthly_totals(wages, net_percent=b.net_percent)
+
+
 def close_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the requested months for the listed workers."""
     b = _books(spark, data_dir)
-    return close_months(b["month_requests"], b["workers"], b.totals)
+    return close_months(b["month_requests"], b["workers"], _requested_totals(b))
 
 
 def _closed_rows(b: Books) -> DataFrame:
-    closed = close_months(b["month_requests"], b["workers"], b.totals)
+    closed = close_months(b["month_requests"], b["workers"], _requested_totals(b))
     return closed.where(F.col("status") == "ok")
 
 

@@ -41,8 +41,9 @@ def load_tables(
     return {n: read_table(spark, base_dir, n) for n in names}
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
-    """Write ``df`` as Parquet at ``path``."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
+    """Write ``df`` as Parquet at ``path``; by default a path that already
+    exists is an error, so nothing that was there is ever replaced."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

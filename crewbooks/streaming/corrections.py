@@ -38,9 +38,10 @@ class PriceChangeStream:
 
     def init(self) -> "PriceChangeStream":
         t = {n: read_table(self.spark, self.tables_dir, n) for n in ("jobs", "expendables", "job_types")}
-        price_jobs(t["jobs"], t["expendables"], t["job_types"]).withColumn(
-            "last_change_id", F.lit(None).cast("bigint")
-        ).write.mode("overwrite").parquet(self.base_path)
+        if not path_exists(self.spark, os.path.join(self.base_path, "_SUCCESS")):
+            price_jobs(t["jobs"], t["expendables"], t["job_types"]).withColumn(
+                "last_change_id", F.lit(None).cast("bigint")
+            ).write.mode("append").parquet(self.base_path)
         self.log_t.init()
         return self
 
@@ -75,7 +76,7 @@ class PriceChangeStream:
 
     def compact(self, new_base_path: str) -> None:
         """Write the current table as a new base at ``new_base_path``."""
-        self.current().write.mode("overwrite").parquet(new_base_path)
+        self.current().write.mode("errorifexists").parquet(new_base_path)
 
 
 def run_price_change_stream(

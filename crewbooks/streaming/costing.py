@@ -22,7 +22,7 @@ from crewbooks.operators.payroll import split_wages
 from crewbooks.operators.pricing import priced_jobs
 from crewbooks.sources.schemas import MONEY, SCHEMAS
 from crewbooks.sources.tables import read_table
-from crewbooks.streaming.store import BatchTable, path_exists, run_available, source_stream
+from crewbooks.streaming.store import BATCH_COL, BatchTable, path_exists, run_available, source_stream, with_batch
 
 PRICE_SCHEMA = SCHEMAS["costs"]
 WAGE_SCHEMA = T.StructType(list(SCHEMAS["wages"].fields) + [
@@ -55,10 +55,10 @@ class CostingStream:
         self.stragglers_t = BatchTable(spark, os.path.join(out_dir, "stragglers"), SCHEMAS["expendables"])
         self.alerts_t = BatchTable(spark, os.path.join(out_dir, "alerts"), ALERT_SCHEMA)
         self.wages_t = BatchTable(spark, os.path.join(out_dir, "wages"), WAGE_SCHEMA)
-        self.totals_path = os.path.join(out_dir, "totals")
+        self.totals_t = BatchTable(spark, os.path.join(out_dir, "totals"), TOTAL_SCHEMA)
 
     def init(self) -> "CostingStream":
-        for t in (self.prices_t, self.stragglers_t, self.alerts_t, self.wages_t):
+        for t in (self.prices_t, self.stragglers_t, self.alerts_t, self.wages_t, self.totals_t):
             t.init()
         return self
 
@@ -88,11 +88,13 @@ class CostingStream:
 
     def _refresh_totals(self, batch_id: int) -> None:
         """Recompute the totals of the months this batch touched from all
-        committed wage rows, and overwrite just those month partitions."""
+        committed wage rows and store them as this batch's snapshot of
+        those months (the newest snapshot of a month is its current total)."""
+        if self.totals_t.committed(batch_id):
+            return
         all_wages = self.wages_t.read(before=batch_id + 1).where(F.col("year").isNotNull())
-        touched = self.spark.read.schema(WAGE_SCHEMA).parquet(
-            os.path.join(self.wages_t.root, f"batch_id={batch_id}")
-        ).select("year", "month").where(F.col("year").isNotNull()).distinct()
+        touched = self.spark.read.schema(WAGE_SCHEMA).parquet(self.wages_t.batch_path(batch_id)) \
+            .select("year", "month").where(F.col("year").isNotNull()).distinct()
         t = (
             all_wages.join(touched, ["year", "month"], "left_semi")
             .groupBy("worker_id", "year", "month")
@@ -101,14 +103,13 @@ class CostingStream:
                     gross_up(F.col("net"), self.net_percent).alias("wage_for_bill"),
                     "job_count", "year", "month")
         )
-        (t.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(self.totals_path))
+        self.totals_t.write(t, batch_id)
 
     def read_totals(self) -> DataFrame:
-        if not path_exists(self.spark, self.totals_path):
-            return self.spark.createDataFrame([], TOTAL_SCHEMA).select(
-                "worker_id", "year", "month", "wage_month", "wage_for_bill", "job_count")
-        return self.spark.read.schema(TOTAL_SCHEMA).parquet(self.totals_path).select(
+        """Current totals: per month, the newest batch's snapshot."""
+        snaps = self.spark.read.schema(with_batch(TOTAL_SCHEMA)).parquet(self.totals_t.root)
+        newest = snaps.groupBy("year", "month").agg(F.max(BATCH_COL).alias(BATCH_COL))
+        return snaps.join(newest, ["year", "month", BATCH_COL], "left_semi").select(
             "worker_id", "year", "month", "wage_month", "wage_for_bill", "job_count"
         )
 

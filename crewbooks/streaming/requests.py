@@ -111,7 +111,8 @@ class CloseMonthStream:
 
     def init(self) -> "CloseMonthStream":
         """Compute the monthly totals once from the stored books."""
-        Books.read(self.spark, self.tables_dir).totals.write.mode("overwrite").parquet(self.totals_path)
+        if not path_exists(self.spark, os.path.join(self.totals_path, "_SUCCESS")):
+            Books.read(self.spark, self.tables_dir).totals.write.mode("append").parquet(self.totals_path)
         self.rows_t.init()
         self.logs_t.init()
         return self

@@ -9,7 +9,7 @@ from crewbooks.functions.calendar import month_number
 from crewbooks.functions.dims import bounded_broadcast
 from crewbooks.functions.json_lists import is_bad_list, name_list
 from crewbooks.functions.money import NET_PERCENT, gross_up, share
-from crewbooks.operators.crew import crew_pairs, crew_size, distinct_requests, workers_by_full_name
+from crewbooks.operators.crew import crew_size, distinct_requests, workers_by_full_name
 from crewbooks.operators.pricing import COSTS_CTE_SQL as _COSTS
 from crewbooks.sources.schemas import MONEY
 

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewbooks.functions.dims import bounded_broadcast
 from crewbooks.operators import cascades, corrections, ingest, payroll, quality, stats
 from crewbooks.operators.crew import crew_size_per_job as _crew_size_per_job
 from crewbooks.operators.crew import resolve_crew as _resolve_crew
@@ -354,12 +353,6 @@ def approx_price_quantiles_by_type(spark, data_dir):
     return stats.price_quantiles_by_type(b.priced.select("type_name", "cost"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "dt", "F", "DataFrame", "SparkSession", "Books", "bounded_broadcast", "cascades", "corrections",
-    "ingest", "quality", "stats", "close_months", "monthly_totals", "reports", "views",
-    "LOADED_TABLES", "load_tables", "DEFAULT_NOW", "annotations"}]
-
-
 def suggest_prices_for_unpriced_jobs(spark, data_dir):
     """Suggested prices for jobs whose price is still missing after the
     manual price changes, learnt from the manually priced jobs."""

@@ -18,7 +18,7 @@ from crewbooks.operators.crew import crew_size
 from crewbooks.operators.pricing import LENGTH_COLUMNS, materials_rows
 from crewbooks.operators.stats import top_k_per_group
 from crewbooks.plans.books import Books
-from crewbooks.sources.schemas import MONEY, MONEY_SUM
+from crewbooks.sources.schemas import MONEY_SUM
 
 
 def job_overview(b: Books) -> DataFrame:

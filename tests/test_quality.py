@@ -8,11 +8,9 @@ from collections import Counter
 from decimal import Decimal
 
 import pandas as pd
-import pytest
 
 from crewbooks.operators import quality
 from crewbooks.plans import catalog
-from crewbooks.sources.schemas import SCHEMAS
 from crewbooks.sources.tables import LOADED_TABLES, load_tables
 from tests.seed import seed_rows, write_books
 

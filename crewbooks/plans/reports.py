@@ -81,7 +81,7 @@ def _crew_with_jobs(b: Books) -> DataFrame:
 def jobs_per_worker_month(b: Books, worker_id: int | None = None) -> DataFrame:
     """Crew rows per English month name and first name (ignoring case).
 
-    As in the original report, namesakes are merged and so are the same
+    As in the office's monthly count, namesakes are merged and so are the same
     month of different years; ``name`` shows the group's smallest spelling.
     """
     c = _crew_with_jobs(b)

@@ -130,6 +130,7 @@ def test_chain_resolution_brute_force(spark):
 
 
 def test_merge_workers(spark, scratch):
+    # Workers and phone numbers made up for the test.
     t0 = dt.datetime(2021, 1, 1)
     workers = spark.createDataFrame(
         [(1, "A", "B", 7, t0, t0), (2, "C", "D", 7, t0, t0), (3, "E", "F", None, t0, t0)], SCHEMAS["workers"])

@@ -123,6 +123,7 @@ def test_bulk_load_brute_force(spark, odd, tmp_path):
 
 
 def test_planted_violations(spark, tmp_path):
+    # Rows with planted faults, made up for the test.
     rows = seed_rows()
     t0 = dt.datetime(2021, 1, 1)
     rows["workers"].append((3, "Long", "x" * 101, 9000000001, t0, t0))        # too long, shared phone

@@ -18,6 +18,7 @@ from crewbooks.sources.schemas import SCHEMAS
 from tests.seed import seed_rows, write_books
 
 TS = dt.datetime(2021, 3, 1)
+# Worker names, addresses and crew lists in these tests are made up for the tests.
 
 
 def _books(spark, tmp_path, **kw):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewbooks.functions.money import NET_PERCENT
 from crewbooks.operators.crew import crew_pairs
+from crewbooks.session import checkpoint_root
 from crewbooks.operators.payroll import monthly_totals, split_wages
 from crewbooks.operators.pricing import priced_jobs
 from crewbooks.sources.tables import INPUT_TABLES, load_tables
@@ -30,6 +31,21 @@ class Books:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    def materialize(self) -> "Books":
+        """Write the derived priced jobs, crew pairs and dated wages once to
+        the shared checkpoint folder, so a job that reads them several times
+        (corrections against prices and wages, drift checks) scans them
+        instead of re-deriving them from the stored tables each time."""
+        spark = self.tables["jobs"].sparkSession
+        checkpoint_root(spark)
+        for name in ("priced", "pairs", "dated_wages"):
+            df = getattr(self, name).persist()
+            self.__dict__[name] = df.checkpoint()
+            df.unpersist()
+        for name in ("costs", "wages", "totals"):
+            self.__dict__.pop(name, None)
+        return self
+
     @cached_property
     def priced(self) -> DataFrame:
         """Priced jobs with their job, type and materials columns."""

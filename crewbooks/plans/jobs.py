@@ -89,8 +89,9 @@ def run_corrections(
 ) -> dict[str, str]:
     """Apply the stored price and wage changes. Writes new ``costs`` and
     ``wages`` tables whose ``updated_at`` is ``now`` only where the amount
-    changed (``built_at`` elsewhere), and the rejected changes."""
-    b = Books.read(spark, tables_dir)
+    changed (``built_at`` elsewhere), and the rejected changes. The derived
+    prices and wages are read several times, so they are materialized."""
+    b = Books.read(spark, tables_dir).materialize()
     prices = corrections.apply_price_changes(b.costs, b["price_changes"], b["jobs"])
     wages = corrections.apply_wage_changes(b.wages, b["wage_changes"], b["jobs"], b["workers"])
     stamp = F.lit(built_at).cast("timestamp_ntz")

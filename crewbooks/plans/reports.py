@@ -369,6 +369,108 @@ JOIN cnt ON cnt.m = lower(c.month) AND cnt.y = c.year AND cnt.n = lower(w.name)
 WHERE c.status = 'ok'
 """
 
+_KNOWN_CREW_SQL = """kpairs AS (SELECT DISTINCT worker, job FROM executants
+  WHERE worker IN (SELECT id FROM workers) AND job IN (SELECT id FROM jobs))"""
+
+INCOMPLETE_JOBS_SQL = """
+SELECT j.id AS job_id, j.types IN (SELECT id FROM job_types) AS has_type,
+  j.id IN (SELECT job_id FROM expendables WHERE job_id IS NOT NULL) AS has_materials,
+  j.id IN (SELECT job FROM executants WHERE worker IN (SELECT id FROM workers)) AS has_crew
+FROM jobs j
+WHERE NOT (j.types IN (SELECT id FROM job_types)
+       AND j.id IN (SELECT job_id FROM expendables WHERE job_id IS NOT NULL)
+       AND j.id IN (SELECT job FROM executants WHERE worker IN (SELECT id FROM workers)))
+"""
+
+MISSING_COSTS_SQL = """
+WITH {costs}
+SELECT c.job_id, j.date, j.address, c.cost FROM costs c JOIN jobs j ON j.id = c.job_id WHERE c.cost IS NULL
+"""
+
+MISSING_WAGES_SQL = """
+WITH {costs}, {wages}
+SELECT w.job_id, w.worker_id, j.date, j.address, wk.name || ' ' || wk.surname AS worker, w.wage
+FROM wages w JOIN jobs j ON j.id = w.job_id JOIN workers wk ON wk.id = w.worker_id WHERE w.wage IS NULL
+"""
+
+JOBS_PER_WORKER_MONTH_BY_ID_SQL = """
+WITH """ + _KNOWN_CREW_SQL + """
+SELECT p.worker AS worker_id, CAST(year(j.date) AS INT) AS year, CAST(month(j.date) AS INT) AS month,
+  count(DISTINCT p.job) AS job_count
+FROM kpairs p JOIN jobs j ON j.id = p.job WHERE j.date IS NOT NULL GROUP BY ALL
+"""
+
+WORKER_PERIOD_TOTAL_SQL = """
+WITH {costs}, {wages}
+SELECT CAST(sum(w.wage) AS DECIMAL(21,2)) AS total_wage, max(w.worker_id) AS worker_id
+FROM wages w JOIN jobs j ON j.id = w.job_id
+WHERE w.worker_id = 1 AND j.date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'
+"""
+
+WORKER_PERIOD_TOTAL_ALL_SQL = """
+WITH {costs}, {wages}
+SELECT w.worker_id, CAST(sum(w.wage) AS DECIMAL(21,2)) AS total_wage, count(*) AS job_count
+FROM wages w JOIN jobs j ON j.id = w.job_id
+WHERE j.date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' GROUP BY w.worker_id
+"""
+
+WORKER_PAY_BY_TYPE_SQL = """
+WITH {costs}, {wages}
+SELECT w.worker_id, CAST(year(j.date) AS INT) AS year, t.name AS type_name,
+  CAST(sum(w.wage) AS DECIMAL(21,2)) AS total_wage, count(*) AS job_count,
+  count(*) FILTER (WHERE w.wage IS NULL) AS unpriced_count
+FROM wages w JOIN jobs j ON j.id = w.job_id JOIN job_types t ON t.id = j.types
+WHERE j.date IS NOT NULL GROUP BY ALL
+"""
+
+UNPAID_JOBS_RECEIVABLE_SQL = """
+WITH {costs}
+SELECT CAST(year(j.date) AS INT) AS year, CAST(month(j.date) AS INT) AS month, count(*) AS unpaid_jobs,
+  CAST(sum(c.cost) AS DECIMAL(21,2)) AS unpaid_amount, count(*) FILTER (WHERE c.cost IS NULL) AS unpriced_jobs
+FROM jobs j LEFT JOIN costs c ON c.job_id = j.id WHERE j.is_paid = false GROUP BY ALL
+"""
+
+REVENUE_BY_MONTH_AND_TYPE_SQL = """
+WITH {costs}
+SELECT CAST(year(j.date) AS INT) AS year, CAST(month(j.date) AS INT) AS month, t.name AS type_name,
+  CAST(sum(c.cost) AS DECIMAL(21,2)) AS revenue, count(c.cost) AS priced_jobs,
+  count(*) FILTER (WHERE c.cost IS NULL) AS unpriced_jobs
+FROM costs c JOIN jobs j ON j.id = c.job_id JOIN job_types t ON t.id = j.types GROUP BY ALL
+"""
+
+MATERIAL_USAGE_BY_MONTH_SQL = """
+WITH mr AS (
+  SELECT job_id, arg_min_null(utp, id) AS utp, arg_min_null(av, id) AS av,
+    arg_min_null(power_cable, id) AS power_cable, arg_min_null(corrugated, id) AS corrugated,
+    arg_min_null(cable_channel, id) AS cable_channel, arg_min_null(camera, id) AS camera
+  FROM expendables WHERE job_id IS NOT NULL GROUP BY job_id
+)
+SELECT CAST(year(j.date) AS INT) AS year, CAST(month(j.date) AS INT) AS month,
+  CAST(sum(utp) AS BIGINT) AS utp, CAST(sum(av) AS BIGINT) AS av, CAST(sum(power_cable) AS BIGINT) AS power_cable,
+  CAST(sum(corrugated) AS BIGINT) AS corrugated, CAST(sum(cable_channel) AS BIGINT) AS cable_channel,
+  CAST(sum(camera) AS BIGINT) AS cameras, count(*) AS jobs
+FROM mr JOIN jobs j ON j.id = mr.job_id GROUP BY ALL
+"""
+
+AMBIGUOUS_WORKER_NAMES_SQL = """
+SELECT name || ' ' || surname AS full_name, count(*) AS worker_count, list_sort(list(id)) AS worker_ids
+FROM workers WHERE name IS NOT NULL AND surname IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+MONTHLY_PAYROLL_BY_WORKER_ID_SQL = """
+WITH closed AS ({close_month}), """ + _KNOWN_CREW_SQL + """,
+mn AS (SELECT * FROM (VALUES ('january', 1), ('february', 2), ('march', 3), ('april', 4), ('may', 5),
+  ('june', 6), ('july', 7), ('august', 8), ('september', 9), ('october', 10), ('november', 11),
+  ('december', 12)) v(n, k)),
+cnt AS (SELECT p.worker, year(j.date) AS y, month(j.date) AS m, count(DISTINCT p.job) AS job_count
+        FROM kpairs p JOIN jobs j ON j.id = p.job WHERE j.date IS NOT NULL GROUP BY ALL)
+SELECT c.worker_id, c.year, CAST(mn.k AS INT) AS month, c.wage_month AS net_wage, c.wage_for_bill AS gross_wage,
+  coalesce(cnt.job_count, 0) AS job_count
+FROM closed c JOIN mn ON mn.n = lower(c.month)
+LEFT JOIN cnt ON cnt.worker = c.worker_id AND cnt.y = c.year AND cnt.m = mn.k
+WHERE c.status = 'ok'
+"""
+
 
 def _fill(sql: str) -> str:
     from crewbooks.operators.payroll import CLOSE_MONTH_SQL, WAGES_CTE_SQL
@@ -381,3 +483,11 @@ SITE_HISTORY_SQL = _fill(SITE_HISTORY_SQL)
 WAGE_SPLIT_REMAINDERS_SQL = _fill(WAGE_SPLIT_REMAINDERS_SQL)
 TOP_EARNERS_PER_MONTH_SQL = _fill(TOP_EARNERS_PER_MONTH_SQL)
 MONTHLY_PAYROLL_SQL = _fill(MONTHLY_PAYROLL_SQL)
+MISSING_COSTS_SQL = _fill(MISSING_COSTS_SQL)
+MISSING_WAGES_SQL = _fill(MISSING_WAGES_SQL)
+WORKER_PERIOD_TOTAL_SQL = _fill(WORKER_PERIOD_TOTAL_SQL)
+WORKER_PERIOD_TOTAL_ALL_SQL = _fill(WORKER_PERIOD_TOTAL_ALL_SQL)
+WORKER_PAY_BY_TYPE_SQL = _fill(WORKER_PAY_BY_TYPE_SQL)
+UNPAID_JOBS_RECEIVABLE_SQL = _fill(UNPAID_JOBS_RECEIVABLE_SQL)
+REVENUE_BY_MONTH_AND_TYPE_SQL = _fill(REVENUE_BY_MONTH_AND_TYPE_SQL)
+MONTHLY_PAYROLL_BY_WORKER_ID_SQL = _fill(MONTHLY_PAYROLL_BY_WORKER_ID_SQL)

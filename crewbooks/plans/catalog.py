@@ -68,6 +68,15 @@ def close_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_months(b["month_requests"], b["workers"], _requested_totals(b))
 
 
+def close_month_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit log of one month-closing run: one row per month request,
+    'NO ERROR' with the last worker closed, or the first failure."""
+    from crewbooks.streaming.requests import month_log
+    b = _books(spark, data_dir)
+    rows = close_months(b["month_requests"], b["workers"], _requested_totals(b))
+    return month_log(rows, DEFAULT_NOW)
+
+
 def _closed_rows(b: Books) -> DataFrame:
     closed = close_months(b["month_requests"], b["workers"], _requested_totals(b))
     return closed.where(F.col("status") == "ok")

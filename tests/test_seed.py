@@ -94,3 +94,15 @@ def test_corrections_fill_job_15(spark, tmp_path):
     wages = {(r.worker_id, r.job_id): r.wage for r in catalog.apply_wage_changes(spark, folder).collect()}
     assert wages[(2, 15)] == Decimal(31000) and wages[(1, 15)] == Decimal(22500)
     assert wages[(2, 15)] + wages[(1, 15)] == Decimal(53500)
+
+
+def test_month_log_one_row_per_request(spark, seed_dir):
+    b = Books.read(spark, seed_dir)
+    req = spark.createDataFrame(
+        [(1, dt.datetime(2021, 2, 1), 2021, "january", json.dumps(["Ada North", "Ben South"])),
+         (2, dt.datetime(2021, 2, 2), 2021, "january", json.dumps(["Nobody Known"]))],
+        SCHEMAS["month_requests"])
+    from crewbooks.streaming.requests import month_log
+    rows = close_months(req, b["workers"], b.totals)
+    log = sorted((r.error_code, r.error_text, r.table_id) for r in month_log(rows, dt.datetime(2021, 2, 3)).collect())
+    assert log == [("23000", "month not closed: unknown_worker", None), ("NO ERROR", "insert OK", 2)]

@@ -23,7 +23,3 @@ def gross_up(net: Column, net_percent: int = NET_PERCENT) -> Column:
     """Amount to bill for a net pay: ``ceil(net * 100 / net_percent)`` to a
     whole unit, kept decimal (doubles get some cent amounts wrong)."""
     return F.ceil(net * F.lit(100) / F.lit(net_percent)).cast(MONEY)
-
-
-def to_money(col: Column) -> Column:
-    return col.cast(MONEY)

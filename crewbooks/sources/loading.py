@@ -9,8 +9,6 @@ whose non-NULL text does not convert are set aside with the column.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +76,3 @@ def load_rows(rows: DataFrame, table: str, now) -> tuple[DataFrame, DataFrame]:
 def append(rows: DataFrame, path: str) -> None:
     """Append rows (already shaped by :func:`apply_defaults`) to a table."""
     rows.write.mode("append").parquet(path)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -179,3 +179,47 @@ def test_ingest_writes_rejections_with_messages(spark, sf0001, scratch):
     logs = h.read("logs")
     assert logs.where("error_code = 'NO ERROR' AND error_text = 'insert OK'").count() == \
         h.read("outcomes").where("accepted").count()
+
+
+def test_delete_workers_leaves_no_orphans(spark, sf0001, scratch):
+    b = Books.read(spark, sf0001)
+    ids = b["workers"].where(F.col("surname").isNull() | (F.col("id") == 2)).select("id")
+    rep = {r.table_name: r for r in jobs.run_delete_workers(spark, sf0001, scratch, ids).collect()}
+    gone = ids.select(F.col("id").alias("_w"))
+    for name, col in cascades.WORKER_CHILDREN.items():
+        child = parquet(spark, scratch, name)
+        assert child.join(gone, F.col(col) == F.col("_w"), "left_semi").count() == 0
+        assert child.count() == rep[name].rows_left
+    assert rep["executants"].rows_deleted > 0
+
+
+def test_rekey_pipeline_keeps_counts(spark, sf0001, scratch):
+    b = Books.read(spark, sf0001)
+    mapping = b["jobs"].where(F.year("date") == 2019).select(
+        F.col("id").alias("old_id"), (F.col("id") + F.lit(10**12)).alias("new_id"))
+    assert jobs.run_rekey_jobs(spark, sf0001, scratch, mapping)
+    assert parquet(spark, scratch, "jobs").count() == b["jobs"].count()
+    assert parquet(spark, scratch, "wages").count() == b.wages.count()
+    moved = parquet(spark, scratch, "costs").where(F.col("job_id") >= 10**12).count()
+    assert moved == b.costs.join(mapping.select(F.col("old_id").alias("job_id")), "job_id", "left_semi").count()
+
+
+def test_merge_pipeline_moves_pay(spark, sf0001, scratch):
+    b = Books.read(spark, sf0001)
+    mapping = cascades.phone_merge_map(b["workers"])
+    paths = jobs.run_merge_workers(spark, sf0001, scratch)
+    olds = mapping.select(F.col("old_id").alias("_o"))
+    for name, col in (("workers", "id"), ("executants", "worker"), ("wages", "worker_id"), ("monthly_wage", "worker_id")):
+        df = parquet(spark, paths[name])
+        assert df.join(olds, F.col(col) == F.col("_o"), "left_semi").count() == 0
+    before = b.wages.agg(F.sum("wage")).first()[0]
+    after = parquet(spark, paths["wages"]).agg(F.sum("wage")).first()[0]
+    assert before == after
+
+
+def test_tables_registered_for_sql(spark, sf0001):
+    from crewbooks.plans.views import register_tables
+    b = Books.read(spark, sf0001)
+    register_tables(spark, {"jobs": b["jobs"], "costs": b.costs})
+    n = spark.sql("SELECT count(*) FROM jobs j JOIN costs c ON c.job_id = j.id").first()[0]
+    assert n == b.costs.count()

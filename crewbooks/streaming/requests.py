@@ -101,12 +101,15 @@ def run_ingest_stream(
 
 class CloseMonthStream:
     """``foreachBatch`` handler closing months for each batch of month
-    requests; monthly rows of earlier batches count as closed."""
+    requests. Writes every request row's outcome (``rows``), the closed
+    months (``monthly_wage``, ok rows only) and one log row per request
+    (``logs``); monthly rows of earlier batches count as closed."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, now):
         self.spark, self.tables_dir, self.now = spark, tables_dir, now
         self.totals_path = os.path.join(out_dir, "totals")
         self.rows_t = BatchTable(spark, os.path.join(out_dir, "rows"), CLOSE_SCHEMA)
+        self.monthly_t = BatchTable(spark, os.path.join(out_dir, "monthly_wage"), SCHEMAS["monthly_wage"])
         self.logs_t = BatchTable(spark, os.path.join(out_dir, "logs"), SCHEMAS["logs"])
 
     def init(self) -> "CloseMonthStream":
@@ -114,18 +117,23 @@ class CloseMonthStream:
         if not path_exists(self.spark, os.path.join(self.totals_path, "_SUCCESS")):
             Books.read(self.spark, self.tables_dir).totals.write.mode("append").parquet(self.totals_path)
         self.rows_t.init()
+        self.monthly_t.init()
         self.logs_t.init()
         return self
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.rows_t.read(before=batch_id)
-        seen = before.select("request_id").distinct()
+        seen = self.rows_t.read(before=batch_id).select("request_id").distinct()
         reqs = batch.join(seen, "request_id", "left_anti")
-        closed = before.where(F.col("status") == "ok")
+        closed = self.monthly_t.read(before=batch_id)
         totals = self.spark.read.parquet(self.totals_path)
         workers = read_table(self.spark, self.tables_dir, "workers")
         rows = close_months(reqs, workers, totals, closed).cache()
         self.rows_t.write(rows, batch_id)
+        self.monthly_t.write(
+            rows.where(F.col("status") == "ok").select(
+                "worker_id", "year", "month", "wage_month", "wage_for_bill",
+                F.lit(self.now).cast("timestamp_ntz").alias("created_at")),
+            batch_id)
         self.logs_t.write(month_log(rows, self.now), batch_id)
         rows.unpersist()
 

@@ -67,7 +67,8 @@ def test_close_month_rerun_refuses(spark, sf0001, scratch):
     reqs = read_table(spark, sf0001, "month_requests")
     h = jobs.run_close_month(spark, sf0001, scratch, reqs, NOW, run_id=0)
     ok = h.read().where("status = 'ok'").count()
-    assert ok > 0
+    assert ok > 0 and h.monthly_t.read().count() == ok
+    assert h.logs_t.read().count() == reqs.select("request_id").distinct().count()
     again = reqs.withColumn("request_id", F.col("request_id") + 1_000_000)
     jobs.run_close_month(spark, sf0001, scratch, again, NOW, run_id=1)
     second = h.read().where(F.col("request_id") >= 1_000_000)

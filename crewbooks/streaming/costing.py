@@ -79,9 +79,8 @@ class CostingStream:
             )
         if self.wages:
             pairs = crew_pairs(self._table("executants"), self._table("workers"))
-            w = split_wages(priced.select("job_id", "cost"), pairs)
-            dated = priced.select("job_id", F.year("date").alias("year"), F.month("date").alias("month"))
-            self.wages_t.write(w.join(dated, "job_id"), batch_id)
+            dated = priced.select("job_id", "cost", F.year("date").alias("year"), F.month("date").alias("month"))
+            self.wages_t.write(split_wages(dated, pairs, carry=("year", "month")), batch_id)
         if self.totals:
             self._refresh_totals(batch_id)
         priced.unpersist()

@@ -4,6 +4,7 @@ a whole fact table, and filters and columns pushed to the Parquet scan."""
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -25,9 +26,8 @@ def test_plan_is_jvm_only_and_pair_free(spark, sf0001, name):
     plan = plan_text(getattr(catalog, name)(spark, sf0001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
-    for line in plan.splitlines():
-        if "Window " in line or line.strip().startswith("Window"):
-            assert "partition" in line.lower() or "[" in line
+    for spec in re.findall(r"Window \[[^\]]*\], \[([^\]]*)\]", plan):
+        assert spec.strip(), "window without partition keys"
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):

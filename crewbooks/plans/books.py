@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewbooks.functions.money import NET_PERCENT
 from crewbooks.operators.crew import crew_pairs
@@ -64,8 +65,10 @@ class Books:
 
     @cached_property
     def known_pairs(self) -> DataFrame:
-        """Distinct crew pairs of known workers on known jobs."""
-        return crew_pairs(self.tables["executants"], self.tables["workers"], self.tables["jobs"])
+        """Distinct crew pairs of known workers on known jobs: the crew
+        pairs (already partitioned by job) restricted to known job ids."""
+        jobs = self.tables["jobs"].select(F.col("id").alias("job"))
+        return self.pairs.join(jobs, "job", "left_semi")
 
     @cached_property
     def dated_wages(self) -> DataFrame:

@@ -27,8 +27,10 @@ def build_session(master: str | None = None, app: str = "crewbooks", **conf) ->
     for k, v in {**DEFAULT_CONF, **conf}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
-    for k, v in DEFAULT_CONF.items():
-        spark.conf.set(k, v)
+    # A session that already existed keeps its own settings unless given here.
+    for k, v in {**DEFAULT_CONF, **conf}.items():
+        if spark.conf.isModifiable(k):
+            spark.conf.set(k, v)
     return spark
 
 

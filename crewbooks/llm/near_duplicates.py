@@ -8,11 +8,14 @@ least 75% of their union. Links are found in five steps:
    signature's places in an order of its own, its n-th visit ranking behind
    all (n-1)-th visits, which makes places correlated and estimates less
    noisy than independent hashes; it stops once no later visit can win;
-3. documents that agree in a band of places are candidates: first each with
-   the lowest id of its band, then, where a band still holds several groups,
-   across those groups;
+3. documents that agree in a band of places are candidates, first each with
+   the lowest id of its band;
 4. candidates are confirmed on their full sets;
-5. confirmed links are joined to connected groups.
+5. confirmed links are joined to connected groups. Where a band still holds
+   several groups, steps 4 and 5 are repeated with the band's most central
+   document and at last with all pairs across groups. Documents with too many
+   shingles that no other has are out by then, so even a very large group of
+   edited copies leaves few pairs.
 
 A pair at exactly 75% shares at least one of the 31 bands with probability
 0.999992; no candidate is dropped.
@@ -22,7 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbooks.llm.components import components
@@ -103,6 +106,78 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("n") * 100 >= (F.col("total") - F.col("n")) * percent).select("a", "b")
 
 
+def _could_link(shared: Column, one: Column, two: Column, percent: int) -> Column:
+    """Whether sets of sizes ``one`` and ``two`` with at most ``shared``
+    common shingles can overlap enough."""
+    return shared * 100 >= (one + two - shared) * percent
+
+
+def possible_rows(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of bands that hold several groups, with each document's set
+    size ``n`` and how many of its shingles another such document has too
+    (``common``). A document that can't reach the overlap with these alone
+    has no partner left to find, whatever the size of its band, and goes."""
+    placed = members.join(groups.withColumnRenamed("id", "head"), "head", "left").select(
+        "band", "head", F.coalesce("component_id", "head").alias("grp"))
+
+    def split(rows: DataFrame, *more: Column) -> DataFrame:
+        per = rows.groupBy("band").agg(F.min("grp").alias("x"), F.max("grp").alias("y"), *more).where("x < y").drop("x", "y")
+        return rows.join(per, "band")
+
+    rows = stored(split(placed), "open_bands")
+    there = sets.join(rows.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    alone = there.select("doc_id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("c"))
+    alone = alone.where("c = 1").groupBy("head").agg(F.count(F.lit(1)).alias("alone"))
+    sizes = there.select(F.col("doc_id").alias("head"), F.size("shingles").cast("long").alias("n")).join(alone, "head", "left")
+    sizes = sizes.select("head", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+    sized = split(rows.join(sizes, "head"), F.min("n").alias("least"))
+    fits = _could_link(F.col("common"), F.col("n"), F.greatest("least", "common"), percent)
+    return stored(split(sized.where(fits).drop("least")), "open_bands")
+
+
+def _leads(rows: DataFrame) -> DataFrame:
+    """``rows`` with their band's ``lead``, the document with the fewest
+    shingles of its own: the likeliest original of a group of edited copies."""
+    lead = rows.groupBy("band").agg(F.min(F.struct(F.col("n") - F.col("common"), "head")).alias("l")).select("band", F.col("l.head").alias("lead"))
+    return rows.join(lead, "band")
+
+
+def central_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each document with the lead of each of its bands."""
+    return _leads(rows).where("head <> lead").select(F.least("lead", "head").alias("a"), F.greatest("lead", "head").alias("b")).distinct()
+
+
+def _marks(shingles: Column) -> list[Column]:
+    """256 bits in four words, with one bit set for each shingle."""
+    def word(k: int) -> Column:
+        own = F.filter(shingles, lambda x: F.shiftright(x, 6).bitwiseAND(3) == k)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda m, x: m.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int"))))
+
+    return [word(k).alias(f"m{k}") for k in range(4)]
+
+
+def all_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair across the groups of a band that can still be linked.
+
+    Two documents can share no more than what neither lacks of their band's
+    lead, and what each has beyond it that is not its own alone. Marking what
+    a document lacks in 256 bits gives a safe bound without its set.
+    """
+    led = _leads(rows)
+    pairs = led.select("head", "lead").distinct()
+    one, two = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias("s" + k)) for k in ("head", "lead"))
+    lacks = pairs.join(one, "head").join(two, "lead").select(
+        "head", "lead", F.size("slead").alias("size"), F.array_except("slead", "shead").alias("lacks"))
+    lacks = lacks.select("head", "lead", "size", (F.col("size") - F.size("lacks")).alias("has"), *_marks(F.col("lacks")))
+    led = led.join(lacks, ["head", "lead"]).withColumn("beyond", F.col("common") - F.col("has"))
+    columns = ["head", "grp", "n", "common", "beyond", "m0", "m1", "m2", "m3"]
+    left, right = (led.select("band", *(["size"] if k == "1" else []), *(F.col(c).alias(c + k) for c in columns)) for k in "12")
+    lacking = sum(F.bit_count(F.col(f"m{k}1").bitwiseOR(F.col(f"m{k}2"))) for k in range(4))
+    shared = F.least("common1", "common2", F.col("size") - lacking + F.least("beyond1", "beyond2"))
+    found = left.join(right, "band").where((F.col("grp1") < F.col("grp2")) & _could_link(shared, F.col("n1"), F.col("n2"), percent))
+    return found.select(F.least("head1", "head2").alias("a"), F.greatest("head1", "head2").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (the lowest id among all documents linked directly or
@@ -125,19 +200,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     stars = members.where("head <> lead").select(F.col("lead").alias("a"), F.col("head").alias("b")).distinct()
     texts = docs.select("doc_id", "text").join(members.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = stored(shingles_of(texts), "shingles")
-    # 4. and 5. Confirm them and join them to groups.
+    # 4. and 5. Confirm them and join them to groups, then look across groups.
     links = stored(confirmed(stars, sets, percent), "links")
     groups = components(links)
-    # Bands that still hold several groups: candidates across the groups.
-    placed = members.join(groups.withColumnRenamed("id", "head"), "head", "left").select(
-        "band", "head", F.coalesce("component_id", "head").alias("grp"))
-    split = placed.groupBy("band").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x < y").select("band")
-    open_rows = stored(placed.join(split, "band"), "open_bands")
-    left, right = (open_rows.select("band", F.col("head").alias(h), F.col("grp").alias(g)) for h, g in (("a", "ga"), ("b", "gb")))
-    across = left.join(right, "band").where("ga < gb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    across = across.join(stars, ["a", "b"], "left_anti")
-    more = stored(confirmed(across, sets, percent), "links")
-    groups = components(links.union(more)) if more.take(1) else groups
+    for search in (central_pairs, all_pairs):
+        pairs = search(possible_rows(members, groups, sets, percent), sets, percent)
+        more = stored(confirmed(pairs, sets, percent), "links")
+        if more.take(1):
+            links = links.union(more)
+            groups = components(links)
     named = heads.select("key1", "key2", "head").join(groups.withColumnRenamed("id", "head"), "head", "left").select(
         "key1", "key2", F.coalesce("component_id", "head").alias("component_id"))
     empty = sketch.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

@@ -12,8 +12,9 @@ array; sorting every suffix is avoided by sampling and induction:
 2. *Induce whole segments.* All windows of a segment whose content occurs
    earlier are repeats; windows under an anchor that occurs once are not.
 3. *Recurse where names don't decide.* If an anchor has segments of
-   different content, the first segment of each content is opened and its
-   windows are sorted themselves.
+   different content, the first segment of each content is taken apart: into
+   runs of up to eight windows, named by the bytes that all of them share, and
+   where such a name occurs again, into the windows themselves.
 
 Each sort is Spark's own, which spills to disk, so a shard may be far larger
 than memory. Every group is reduced to its first member before the others
@@ -35,10 +36,11 @@ from crewbooks.llm.texts import BYTE_CODES, add_text_columns, list_array, mix, w
 ANCHOR = 32  # bytes of the string that names a window
 _U = np.uint64
 PIECE = 1 << 20  # bytes looked at together
+RUN = 8  # windows in a run
 
 
-def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and number of windows of each segment."""
+def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first window, number of windows and anchor place of each segment."""
     found = []
     windows = len(text) - length + 1
     for lo in range(0, max(windows, 0), PIECE):
@@ -53,47 +55,75 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         if step < width:
             low = np.minimum(low[: step - width], low[width - step :])
         at = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
-        found.append((h[(low[at] & _U(0xFFFFFFFF)).astype(np.int64)], at + lo, np.diff(at, append=n)))
+        anchor = (low[at] & _U(0xFFFFFFFF)).astype(np.int64)
+        found.append((h[anchor], at + lo, np.diff(at, append=n), anchor + lo))
     if not found:
-        return np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, _U), *[np.zeros(0, np.int64)] * 3
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _segments_of(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, anchor, content, start, n`` for every segment."""
+    """``doc_id, anchor, content, start, n, at`` for every segment, ``at``
+    being the anchor's place after the segment's start."""
 
     def work(texts):
         rows = []
         for t in texts:
-            anchors, starts, counts = segments(t or b"", length)
+            anchors, starts, counts, places = segments(t or b"", length)
             ends = (starts + counts + (length - 1)).tolist()
             content = np.array([xxhash.xxh3_64_intdigest(t[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)], _U)
-            rows.append((anchors, content, starts, counts))
+            rows.append((anchors, content, starts, counts, places - starts))
         sizes = [len(r[0]) for r in rows]
-        kinds = (np.int64, np.int64, np.int32, np.int32)
+        kinds = (np.int64, np.int64, np.int32, np.int16, np.int16)
         return [list_array(np.concatenate([r[k] for r in rows]).astype(kind), sizes) for k, kind in enumerate(kinds)]
 
-    lists = add_text_columns(docs, lambda: work, "anchor array<long>, content array<long>, start array<int>, n array<int>", keep=["doc_id"])
-    return lists.select("doc_id", F.inline(F.arrays_zip("anchor", "content", "start", "n")))
+    lists = add_text_columns(docs, lambda: work, "anchor array<long>, content array<long>, start array<int>, n array<short>, at array<short>", keep=["doc_id"])
+    return lists.select("doc_id", F.inline(F.arrays_zip("anchor", "content", "start", "n", "at")))
 
 
-def _windows_of(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, content, start`` for each window in the ``opened`` segments."""
+def _hashes(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(text[a : a + length]) for a in starts.tolist()], _U).view(np.int64)
+
+
+def _runs(text: bytes, opened: dict, length: int) -> list[np.ndarray]:
+    """Name, first window and number of windows of each run in the segments.
+    Runs are laid out from the anchor, so equal windows have equal names."""
+    start, n, at = opened["start"], opened["n"], opened["at"]
+    last = at // RUN  # runs count the distance from window to anchor
+    first = np.maximum(at - n + 1, 0) // RUN
+    sizes = last - first + 1
+    own = np.repeat(np.arange(len(n)), sizes)
+    run = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[own]
+    anchor = (start + at)[own]
+    lo = np.maximum(anchor - run * RUN - RUN + 1, start[own])
+    hi = np.minimum(anchor - run * RUN, (start + n)[own] - 1)
+    return [_hashes(text, anchor - run * RUN, length - RUN + 1), lo, hi - lo + 1]
+
+
+def _windows(text: bytes, opened: dict, length: int) -> list[np.ndarray]:
+    """Name and place of each window in the runs, and 1."""
+    start, n = opened["start"], opened["n"]
+    at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+    return [_hashes(text, at, length), at, np.ones(len(at), np.int64)]
+
+
+def _taken_apart(docs: DataFrame, opened: DataFrame, parts, length: int) -> DataFrame:
+    """``doc_id, content, start, n`` for the parts of what is ``opened``
+    (doc_id, start, n and at) in each document."""
+    lists = opened.groupBy("doc_id").agg(F.collect_list(F.struct([c for c in opened.columns if c != "doc_id"])).alias("opened"))
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            for i, (doc, opened) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
-                t = texts[i].as_py()
-                at = np.concatenate([np.arange(s["start"], s["start"] + s["n"]) for s in opened])
-                for lo in range(0, len(at), 100_000):
-                    part = at[lo : lo + 100_000]
-                    content = np.array([xxhash.xxh3_64_intdigest(t[a : a + length]) for a in part.tolist()], _U)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc] * len(part), pa.int64()), pa.array(content.view(np.int64)), pa.array(part.astype(np.int32))],
-                        names=["doc_id", "content", "start"])
+            texts, opened = batch.column(1).cast(pa.binary()), batch.column(2)
+            for i, doc in enumerate(batch.column(0).to_pylist()):
+                rows = opened[i].values
+                rows = {f.name: rows.field(f.name).to_numpy().astype(np.int64) for f in rows.type}
+                content, start, n = parts(texts[i].as_py(), rows, length)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(n), doc)), pa.array(content), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int16))],
+                    names=["doc_id", "content", "start", "n"])
 
-    return docs.select("doc_id", "text", "opened").mapInArrow(run, "doc_id long, content long, start int")
+    return docs.select("doc_id", "text").join(lists, "doc_id").mapInArrow(run, "doc_id long, content long, start int, n short")
 
 
 def _later(rows: DataFrame, keys: list[str], firsts: DataFrame) -> DataFrame:
@@ -107,12 +137,12 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     every = _segments_of(docs, length)
     often = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("anchor")
     rows = stored(every.join(often, "anchor"), "segments")
-    place = F.struct("doc_id", "start", "n")
-    firsts = rows.groupBy("anchor", "content").agg(F.min(place).alias("first"))
+    firsts = rows.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n", "at")).alias("first"))
     whole = _later(rows, ["anchor", "content"], firsts).select("doc_id", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
     unclear = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("anchor")
-    opened = firsts.join(unclear, "anchor").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.n")).alias("opened"))
-    windows = stored(_windows_of(docs.select("doc_id", "text").join(opened, "doc_id"), length), "windows")
+    runs = stored(_taken_apart(docs, firsts.join(unclear, "anchor").select("first.*"), _runs, length), "runs")
+    again = runs.groupBy("content").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("content")
+    windows = stored(_taken_apart(docs, runs.join(again, "content").select("doc_id", "start", "n"), _windows, length), "windows")
     twice = windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
     single = _later(windows, ["content"], twice).select("doc_id", "start", (F.col("start") + length).alias("end"))
     # Ranges of one document, no more than it has bytes.

@@ -33,8 +33,8 @@ class _Contexts:
     """The order-1 and order-2 predictions of blocks coded in step."""
 
     def __init__(self, lanes: int):
-        self.ids = np.zeros((2, lanes * _ROWS), np.int64)
-        self.standing = np.zeros((2, lanes * _ROWS), np.int64)
+        self.ids = np.zeros((2, lanes * _ROWS), np.uint16)  # small enough to stay in cache
+        self.standing = np.zeros((2, lanes * _ROWS), np.uint8)
         self.share = np.tile(np.array([1 << 16, 1 << 19, 1 << 20, 1 << 21, 3 << 20, 3 << 20, 1 << 22, 1 << 22]), (2, lanes))
         self.row0, self.level0 = np.arange(lanes) * _ROWS, np.arange(lanes) * _LEVELS
         self.one = self.two = np.zeros(lanes, np.int64)
@@ -47,9 +47,9 @@ class _Contexts:
         a = self.row0 + ((self.one * 40503 + self.two * 30011 >> 3) & (_ROWS - 1))
         b = self.row0 + ((self.one * 40503 >> 3) & (_ROWS - 1))
         self.at = a, b
-        self.known = self.standing[0][a], self.standing[1][b]
+        self.known = self.standing[0][a].astype(np.int64), self.standing[1][b].astype(np.int64)
         self.level = self.level0 + self.known[0], self.level0 + self.known[1]
-        self.guess = self.ids[0][a], self.ids[1][b]
+        self.guess = self.ids[0][a].astype(np.int64), self.ids[1][b].astype(np.int64)
         end2 = self.share[0][self.level[0]]
         return *self.guess, end2, end2 + self.share[1][self.level[1]]
 

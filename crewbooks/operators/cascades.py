@@ -138,15 +138,15 @@ def merge_workers(
     """Merge workers by ``mapping`` (``old_id, new_id``).
 
     Merged-away workers are deleted; crew rows move to the kept id and
-    pairs that coincide afterwards appear once; wage rows and monthly rows
+    pairs that coincide afterwards appear once, under their lowest id; wage rows and monthly rows
     move too, and rows that then coincide are added up (the same person's
     pay), with the gross amount recomputed from the summed net.
     """
     out = dict(tables)
     olds = mapping.select(F.col("old_id").alias("id"))
     out["workers"] = tables["workers"].join(olds, "id", "left_anti")
-    crew = remap(tables["executants"].select("worker", "job"), "worker", mapping)
-    out["executants"] = crew.distinct()
+    crew = remap(tables["executants"].select("id", "worker", "job"), "worker", mapping)
+    out["executants"] = crew.groupBy("worker", "job").agg(F.min("id").alias("id")).select("id", "worker", "job")
     if "wages" in tables:
         w = remap(tables["wages"], "worker_id", mapping)
         out["wages"] = w.groupBy("worker_id", "job_id").agg(F.sum("wage").cast(MONEY).alias("wage"))

@@ -53,14 +53,15 @@ def monthly_totals(wages: DataFrame, jobs: DataFrame | None = None, net_percent:
     """Net and gross pay per worker and calendar month of the job date.
 
     ``wage_month`` sums the non-NULL wages (NULL if all are NULL);
-    ``wage_for_bill`` grosses it up; ``job_count`` counts distinct jobs.
+    ``wage_for_bill`` grosses it up; ``job_count`` counts jobs, of which a
+    worker has one wage row each.
     Jobs with a NULL date are left out. ``wages`` may carry the job
     ``date``; otherwise it is looked up in ``jobs``.
     """
     m = with_job_month(wages, jobs).where(F.col("year").isNotNull())
     return (
         m.groupBy("worker_id", "year", "month")
-        .agg(F.sum("wage").alias("net"), F.count_distinct("job_id").alias("job_count"))
+        .agg(F.sum("wage").alias("net"), F.count("job_id").alias("job_count"))
         .select(
             "worker_id", "year", "month",
             F.col("net").cast(MONEY).alias("wage_month"),

@@ -5,7 +5,8 @@ NULL price. The office prices some of them later with manual price
 changes; this module learns from those to suggest a price for the rest:
 the median manual price of similar jobs, taken from the most specific
 group that has at least ``min_samples`` examples — the same type and
-cable-length band, else the same type, else all manually priced jobs.
+cable-length band, else the same type — or else of all manually priced jobs,
+however few; ``samples`` tells how much a suggestion rests on.
 
 Each level is one grouped approximate median (a mergeable sketch), so
 the model is a handful of small tables however many jobs there are.
@@ -16,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewbooks.functions.dims import bounded_broadcast
 from crewbooks.sources.schemas import MONEY
 
 MIN_SAMPLES = 20
@@ -62,7 +62,7 @@ def suggest(
     t = targets.withColumn("cable_band", cable_band(F.col("length_sum")))
     for name, keys in LEVELS:
         if keys:
-            t = t.join(bounded_broadcast(model[name]), list(keys), "left")
+            t = t.join(model[name], list(keys), "left")
         else:
             # The overall level is one number; it travels as a literal.
             row = model[name].first()
@@ -70,7 +70,7 @@ def suggest(
             t = t.withColumn(f"{name}_median", F.lit(median).cast(MONEY)).withColumn(f"{name}_n", F.lit(n))
     pick_cost, pick_basis, pick_n = None, None, None
     for name, _ in reversed(LEVELS):
-        ok = F.col(f"{name}_n") >= min_samples
+        ok = F.col(f"{name}_n") >= (min_samples if name != LEVELS[-1][0] else 1)
         cost, basis, n = F.col(f"{name}_median"), F.lit(name), F.col(f"{name}_n")
         if pick_cost is None:
             pick_cost = F.when(ok, cost)

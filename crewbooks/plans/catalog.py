@@ -74,7 +74,7 @@ def close_month_log(spark: SparkSession, data_dir: str) -> DataFrame:
     from crewbooks.streaming.requests import month_log
     b = _books(spark, data_dir)
     rows = close_months(b["month_requests"], b["workers"], _requested_totals(b))
-    return month_log(rows, DEFAULT_NOW)
+    return month_log(b["month_requests"], rows, DEFAULT_NOW)
 
 
 def _closed_rows(b: Books) -> DataFrame:

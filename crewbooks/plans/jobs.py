@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbooks.functions.calendar import MONTH_NAMES
 from crewbooks.operators import cascades, corrections, quality
 from crewbooks.operators.incremental import new_costs_and_wages
 from crewbooks.plans import reports, views
@@ -35,7 +36,9 @@ def run_costing(spark: SparkSession, tables_dir: str, out_dir: str) -> Books:
     b = Books.read(spark, tables_dir)
     write_table(b.costs, _out(out_dir, "costs"))
     write_table(b.wages, _out(out_dir, "wages"))
-    write_table(b.totals, _out(out_dir, "monthly_wage"))
+    month = F.element_at(F.array(*map(F.lit, MONTH_NAMES)), F.col("month"))
+    totals = b.totals.withColumns({"month": month, "created_at": F.localtimestamp()})
+    write_table(totals.select(*SCHEMAS["monthly_wage"].names), _out(out_dir, "monthly_wage"))
     views.register_view(reports.job_overview(b), views.OVERVIEW_VIEW)
     return b
 

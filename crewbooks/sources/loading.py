@@ -62,15 +62,20 @@ def coercion_failures(rows: DataFrame, table: str, id_col: str = "id") -> DataFr
         .select("row_id", "f.column_name", "f.value")
 
 
-def load_rows(rows: DataFrame, table: str, now) -> tuple[DataFrame, DataFrame]:
+def load_rows(rows: DataFrame, table: str, now, first_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """Rows ready to append to ``table`` and the conversion failures set
-    aside. A row with any failure is not loaded."""
-    id_col = "id" if "id" in rows.columns else rows.columns[0]
-    fails = coercion_failures(rows, table, id_col)
-    bad_ids = fails.select(F.col("row_id").alias("_bad")).distinct()
-    ok = rows.join(bad_ids, F.col(id_col).cast("string") == F.col("_bad"), "left_anti") \
-        if fails.columns else rows
-    return apply_defaults(ok, table, now), fails
+    aside. A row with any failure is not loaded; each row is judged on its
+    own. Rows without an id get one from ``first_id`` on: unique and rising,
+    with gaps."""
+    schema = schema_of(table)
+    fits = F.lit(True)
+    for f in schema.fields:
+        if f.name in rows.columns:
+            fits = fits & (F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull())
+    loaded = apply_defaults(rows.where(fits), table, now)
+    if "id" in schema.names:
+        loaded = loaded.withColumn("id", F.coalesce("id", F.monotonically_increasing_id() + first_id))
+    return loaded, coercion_failures(rows, table)
 
 
 def append(rows: DataFrame, path: str) -> None:

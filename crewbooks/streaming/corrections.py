@@ -5,7 +5,6 @@ a base (the computed prices) plus, per micro-batch, the winning change of
 each job in that batch. The current table is the base with, per job, the
 change of highest ``change_id`` over all batches, so applying a change
 twice, or replaying a batch after a restart, leaves it unchanged.
-``compact`` folds the change log into a new base when it grows long.
 """
 
 from __future__ import annotations
@@ -37,16 +36,20 @@ class PriceChangeStream:
         self.log_t = BatchTable(spark, os.path.join(out_dir, "changes"), CHANGE_SCHEMA)
 
     def init(self) -> "PriceChangeStream":
-        t = {n: read_table(self.spark, self.tables_dir, n) for n in ("jobs", "expendables", "job_types")}
         if not path_exists(self.spark, os.path.join(self.base_path, "_SUCCESS")):
-            price_jobs(t["jobs"], t["expendables"], t["job_types"]).withColumn(
-                "last_change_id", F.lit(None).cast("bigint")
-            ).write.mode("append").parquet(self.base_path)
+            self._prices().write.mode("append").parquet(self.base_path)
         self.log_t.init()
         return self
 
     def base(self) -> DataFrame:
-        return self.spark.read.schema(CHANGE_SCHEMA).parquet(self.base_path)
+        """The stored prices and those of jobs entered since."""
+        stored = self.spark.read.schema(CHANGE_SCHEMA).parquet(self.base_path)
+        new = self._prices().join(stored.select("job_id"), "job_id", "left_anti")
+        return stored.unionByName(new)
+
+    def _prices(self) -> DataFrame:
+        t = {n: read_table(self.spark, self.tables_dir, n) for n in ("jobs", "expendables", "job_types")}
+        return price_jobs(t["jobs"], t["expendables"], t["job_types"]).withColumn("last_change_id", F.lit(None).cast("bigint"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         jobs = read_table(self.spark, self.tables_dir, "jobs")
@@ -74,10 +77,6 @@ class PriceChangeStream:
             F.when(newer, F.col("_id")).otherwise(F.col("last_change_id")).alias("last_change_id"),
         )
 
-    def compact(self, new_base_path: str) -> None:
-        """Write the current table as a new base at ``new_base_path``."""
-        self.current().write.mode("errorifexists").parquet(new_base_path)
-
 
 def run_price_change_stream(
     spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewbooks.operators import ingest
-from crewbooks.operators.payroll import close_months
+from crewbooks.operators.payroll import close_months, monthly_totals, requested_months, wages_in_months
 from crewbooks.plans.books import Books
 from crewbooks.sources.schemas import MONEY, SCHEMAS
 from crewbooks.sources.tables import read_table
@@ -107,15 +107,11 @@ class CloseMonthStream:
 
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, now):
         self.spark, self.tables_dir, self.now = spark, tables_dir, now
-        self.totals_path = os.path.join(out_dir, "totals")
         self.rows_t = BatchTable(spark, os.path.join(out_dir, "rows"), CLOSE_SCHEMA)
         self.monthly_t = BatchTable(spark, os.path.join(out_dir, "monthly_wage"), SCHEMAS["monthly_wage"])
         self.logs_t = BatchTable(spark, os.path.join(out_dir, "logs"), SCHEMAS["logs"])
 
     def init(self) -> "CloseMonthStream":
-        """Compute the monthly totals once from the stored books."""
-        if not path_exists(self.spark, os.path.join(self.totals_path, "_SUCCESS")):
-            Books.read(self.spark, self.tables_dir).totals.write.mode("append").parquet(self.totals_path)
         self.rows_t.init()
         self.monthly_t.init()
         self.logs_t.init()
@@ -125,34 +121,40 @@ class CloseMonthStream:
         seen = self.rows_t.read(before=batch_id).select("request_id").distinct()
         reqs = batch.join(seen, "request_id", "left_anti")
         closed = self.monthly_t.read(before=batch_id)
-        totals = self.spark.read.parquet(self.totals_path)
-        workers = read_table(self.spark, self.tables_dir, "workers")
-        rows = close_months(reqs, workers, totals, closed).cache()
+        # Only the requested months are totalled, from the books as they are now.
+        books = Books.read(self.spark, self.tables_dir)
+        totals = monthly_totals(wages_in_months(books.dated_wages, requested_months(reqs)))
+        rows = close_months(reqs, books["workers"], totals, closed).cache()
         self.rows_t.write(rows, batch_id)
         self.monthly_t.write(
             rows.where(F.col("status") == "ok").select(
                 "worker_id", "year", "month", "wage_month", "wage_for_bill",
                 F.lit(self.now).cast("timestamp_ntz").alias("created_at")),
             batch_id)
-        self.logs_t.write(month_log(rows, self.now), batch_id)
+        self.logs_t.write(month_log(reqs, rows, self.now), batch_id)
         rows.unpersist()
 
     def read(self) -> DataFrame:
         return self.rows_t.read()
 
 
-def month_log(rows: DataFrame, now) -> DataFrame:
-    """One audit row per month request: 'NO ERROR' if any row closed, with
-    the last worker closed, else the first failure."""
+def month_log(requests: DataFrame, rows: DataFrame, now) -> DataFrame:
+    """One audit row per month request: 'NO ERROR' if any of its ``rows``
+    closed, with the last worker closed, else the first failure. Bad values
+    are logged as 22000, ambiguous names as 21000 and what clashes with
+    stored rows as 23000. A request that lists nobody closes nothing, without
+    error."""
     g = rows.groupBy("request_id").agg(
         F.max(F.when(F.col("status") == "ok", F.struct("position", "worker_id"))).alias("last_ok"),
         F.min(F.when(F.col("status") != "ok", F.struct(F.coalesce("position", F.lit(-1)), "status"))).alias("fail"),
     )
-    ok = F.col("last_ok").isNotNull()
+    g = requests.select("request_id").distinct().join(g, "request_id", "left")
+    ok, failure = F.col("last_ok").isNotNull(), F.col("fail.status")
+    code = F.when(failure.isin("bad_list", "bad_month"), "22000").when(failure == "ambiguous_worker", "21000").otherwise("23000")
     return g.select(
         F.lit(now).cast("timestamp_ntz").alias("date_and_time"),
-        F.when(ok, "NO ERROR").otherwise("23000").alias("error_code"),
-        F.when(ok, "insert OK").otherwise(F.concat(F.lit("month not closed: "), F.col("fail.status"))).alias("error_text"),
+        F.when(ok | failure.isNull(), "NO ERROR").otherwise(code).alias("error_code"),
+        F.when(ok, "insert OK").when(failure.isNull(), "no workers listed").otherwise(F.concat(F.lit("month not closed: "), F.col("fail.status"))).alias("error_text"),
         F.lit("monthly_wage").alias("table_name"),
         F.when(ok, F.col("last_ok.worker_id")).alias("table_id"),
     )

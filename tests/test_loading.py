@@ -41,3 +41,12 @@ def test_month_filter_and_total(spark, tmp_path):
     assert (r.total_wage, r.worker_id) == (Decimal("6500.00"), 1)
     with pytest.raises(ValueError):
         in_month("date", 2021, "Januar")
+
+
+def test_a_bad_row_removes_only_itself_and_rows_get_ids(spark):
+    rows = spark.createDataFrame([("2021-01-03", "1"), ("2021-01-03", "2"), ("2021-01-03", "many"), (None, "1")], "date string, types string")
+    ok, fails = load_rows(rows, "jobs", NOW, first_id=50)
+    loaded = ok.collect()
+    assert sorted(r.types for r in loaded) == [1, 1, 2]
+    assert len({r.id for r in loaded}) == 3 and min(r.id for r in loaded) >= 50
+    assert [r.column_name for r in fails.collect()] == ["types"]

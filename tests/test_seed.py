@@ -100,9 +100,12 @@ def test_month_log_one_row_per_request(spark, seed_dir):
     b = Books.read(spark, seed_dir)
     req = spark.createDataFrame(
         [(1, dt.datetime(2021, 2, 1), 2021, "january", json.dumps(["Ada North", "Ben South"])),
-         (2, dt.datetime(2021, 2, 2), 2021, "january", json.dumps(["Nobody Known"]))],
+         (2, dt.datetime(2021, 2, 2), 2021, "january", json.dumps(["Nobody Known"])),
+         (3, dt.datetime(2021, 2, 2), 2021, "january", "[]"),
+         (4, dt.datetime(2021, 2, 2), 2021, "january", '["Ada North"] x')],
         SCHEMAS["month_requests"])
     from crewbooks.streaming.requests import month_log
     rows = close_months(req, b["workers"], b.totals)
-    log = sorted((r.error_code, r.error_text, r.table_id) for r in month_log(rows, dt.datetime(2021, 2, 3)).collect())
-    assert log == [("23000", "month not closed: unknown_worker", None), ("NO ERROR", "insert OK", 2)]
+    log = sorted((r.error_code, r.error_text, r.table_id) for r in month_log(req, rows, dt.datetime(2021, 2, 3)).collect())
+    assert log == [("22000", "month not closed: bad_list", None), ("23000", "month not closed: unknown_worker", None),
+                   ("NO ERROR", "insert OK", 2), ("NO ERROR", "no workers listed", None)]

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewbooks.llm.bloom import with_possible
 from crewbooks.llm.components import components
 from crewbooks.llm.stored import stored
 from crewbooks.llm.texts import BASE, add_text_columns, list_array, mix, shingle_sets
@@ -198,7 +199,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared = rows.groupBy("band").agg(F.min("head").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = stored(rows.join(shared, "band"), "bands")
     stars = members.where("head <> lead").select(F.col("lead").alias("a"), F.col("head").alias("b")).distinct()
-    texts = docs.select("doc_id", "text").join(members.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # A Bloom filter keeps the texts of all other documents out of the shuffle.
+    wanted = members.select(F.col("head").alias("doc_id")).distinct()
+    texts = with_possible(docs.select("doc_id", "text"), wanted, "doc_id").where("possible").drop("possible").join(wanted, "doc_id", "left_semi")
     sets = stored(shingles_of(texts), "shingles")
     # 4. and 5. Confirm them and join them to groups, then look across groups.
     links = stored(confirmed(stars, sets, percent), "links")

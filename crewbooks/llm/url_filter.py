@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Blocks of the filter, 256 bits each: 4 MB at most, good for some 3 million
-#: URLs at 1% false positives. Longer lists only send more to the exact join.
-BLOCKS = 1 << 17
+from crewbooks.llm.bloom import with_possible
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -41,23 +40,6 @@ def canonical(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, "^(www|m)\\.|:[0-9]*$", ""), F.regexp_replace(path, "/+$", ""))
 
 
-def _bits(url: Column) -> list[Column]:
-    """One bit for each of a block's four words."""
-    h = F.xxhash64(url, F.lit("bits"))
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 6 * k).bitwiseAND(63).cast("int")) for k in range(4)]
-
-
-def _block(url: Column) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(BLOCKS))
-
-
-def bloom_filter(urls: DataFrame) -> DataFrame:
-    """The blocked Bloom filter of column ``key``: a row for each block in
-    use, at most :data:`BLOCKS`."""
-    words = [F.expr(f"bit_or(b{k})").alias(f"w{k}") for k in range(4)]
-    return urls.select(_block(F.col("key")).alias("block"), *(b.alias(f"b{k}") for k, b in enumerate(_bits(F.col("key"))))).groupBy("block").agg(*words)
-
-
 def _rule_of(rules: list[tuple[str, str]]) -> tuple[Column, Column]:
     """The longest rule that fits ``host`` and ``path``, and its verdict."""
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -83,11 +65,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str]]
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = split.withColumns({"rule": rule, "verdict": verdict, "key": canonical(F.col("host"), F.col("path"))})
     keys = listed.select(canonical(host, path).alias("key")).where("key <> ''")
-    in_block = F.broadcast(bloom_filter(keys).withColumnRenamed("block", "in_block"))
-    passes = F.lit(True)
-    for k, bit in enumerate(_bits(F.col("key"))):
-        passes = passes & (F.col(f"w{k}").bitwiseAND(bit) == bit)
-    tested = judged.join(in_block, _block(F.col("key")) == F.col("in_block"), "left").withColumn("possible", F.coalesce(passes, F.lit(False)))
+    tested = with_possible(judged, keys, "key")
     names = ["page_id", "host", "path", "rule", "verdict"]
     hits = tested.where("possible").join(keys.distinct().withColumn("found", F.lit(True)), "key", "left")
     hits = hits.select(*names, F.coalesce("found", F.lit(False)).alias("listed"))

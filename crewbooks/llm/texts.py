@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -19,14 +20,18 @@ SLICE_BYTES = 2 << 20
 
 def slices(texts: list[bytes | None], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges holding about ``limit`` bytes of text each."""
+    return _ranges([len(t or b"") for t in texts], limit)
+
+
+def _ranges(lengths: list[int], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     lo = size = 0
-    for i, t in enumerate(texts):
-        size += len(t or b"") + 64
+    for i, n in enumerate(lengths):
+        size += n + 64
         if size >= limit:
             yield lo, i + 1
             lo, size = i + 1, 0
-    if lo < len(texts):
-        yield lo, len(texts)
+    if lo < len(lengths):
+        yield lo, len(lengths)
 
 
 def add_text_columns(
@@ -53,10 +58,10 @@ def add_text_columns(
     def run(batches):
         work = make()
         for batch in batches:
-            texts = batch.column(wanted.index(text)).cast(pa.binary()).to_pylist()
-            for lo, hi in slices(texts):
+            texts = batch.column(wanted.index(text)).cast(pa.binary())
+            for lo, hi in _ranges(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
                 old = [batch.column(i).slice(lo, hi - lo) for i in range(len(keep))]
-                cols = [c if isinstance(c, pa.Array) else pa.array(c) for c in work(texts[lo:hi])]
+                cols = [c if isinstance(c, pa.Array) else pa.array(c) for c in work(texts[lo:hi].to_pylist())]
                 yield pa.RecordBatch.from_arrays([*old, *cols], names=[*keep, *names])
 
     return docs.select(*wanted).mapInArrow(run, schema)

@@ -19,8 +19,8 @@ from crewbooks.llm.ngrams import ngram_buckets, within
 from crewbooks.llm.texts import add_text_columns, slices
 
 SIZES, BITS = (4, 5, 6), 20
-FEATURES = 4096  # n-grams that tell the classes apart best
-PER_CLASS = 5000  # most documents of each label that a fit takes
+FEATURES = 2048  # n-grams that tell the classes apart best
+PER_CLASS = 3000  # most documents of each label that a fit takes
 
 
 @dataclass
@@ -80,16 +80,16 @@ def fit(texts: list[bytes | None], labels: np.ndarray, rounds: int = 300, ridge:
     best = np.argsort(-apart, kind="stable")[:FEATURES]
     wanted = np.zeros(1 << BITS, bool)
     wanted[best[apart[best] > 0]] = True
-    place = np.cumsum(wanted) - 1
+    place = np.cumsum(wanted, dtype=np.int32) - np.int32(1)
     docs, features = [], []
     for doc, buckets in _features(texts, wanted):
-        docs.append(np.full(len(buckets), doc))
+        docs.append(np.full(len(buckets), doc, np.int32))
         features.append(place[buckets])
     if not docs:
         return Classifier(np.zeros(1 << BITS), bias)
     row, col = np.concatenate(docs), np.concatenate(features)
     scale = ratio[wanted]
-    x = scale[col]
+    x = scale[col].astype(np.float32)
     # Both classes weigh the same; steps are scaled by each feature's size.
     weight = np.where(labels == 1, 0.5 / toxic, 0.5 / clean)
     w, b, size = np.zeros(len(scale)), 0.0, np.full(len(scale), 1e-8)
@@ -115,7 +115,10 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Cla
     some = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
     chosen = F.broadcast(some[0].union(some[1]))  # no more than 2 * per_class rows
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow()
-    return fit(sample["text"].cast(pa.binary()).to_pylist(), sample["toxic"].to_numpy())
+    texts, marks = sample["text"].cast(pa.binary()).to_pylist(), sample["toxic"].to_numpy()
+    del sample
+    pa.default_memory_pool().release_unused()
+    return fit(texts, marks)
 
 
 def score_toxicity(docs: DataFrame, model: Classifier, keep: list[str] | None = None) -> DataFrame:

@@ -341,7 +341,7 @@ def merge_duplicate_workers(spark, data_dir):
     """The crew after merging workers that share a phone number."""
     t = load_tables(spark, data_dir, ["workers", "executants"])
     merged = cascades.merge_workers(t, cascades.phone_merge_map(t["workers"]))
-    return merged["executants"]
+    return merged["executants"].select("worker", "job")
 
 
 # Approximate statistics ----------------------------------------------------

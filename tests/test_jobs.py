@@ -139,7 +139,7 @@ def test_merge_workers(spark, scratch):
                                  SCHEMAS["executants"])
     merged = cascades.merge_workers({"workers": workers, "executants": crew},
                                     cascades.phone_merge_map(workers))
-    assert sorted(tuple(r) for r in merged["executants"].collect()) == [(1, 10), (1, 11), (3, 11), (9, 12)]
+    assert sorted(tuple(r) for r in merged["executants"].collect()) == [(1, 1, 10), (3, 1, 11), (4, 3, 11), (5, 9, 12)]
     assert sorted(r.id for r in merged["workers"].collect()) == [1, 3]
 
 

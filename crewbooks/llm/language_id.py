@@ -133,8 +133,13 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     documents of each language, chosen by a hash of their id."""
     known = docs.where("text is not null and lang is not null")
     frequencies, n = document_frequencies(known)
+    # About twice as many as wanted are drawn before they are ranked, so that
+    # no task ranks all documents of a common language.
+    totals = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("total")))  # a row for each language of the model
+    drawn = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("h")).join(totals, "lang").where(
+        F.pmod("h", F.lit(1 << 20)) * F.col("total") < 2 * per_language * (1 << 20))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id"))
-    ids = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("h")).withColumn("r", rank).where(F.col("r") <= per_language)
+    ids = drawn.withColumn("r", rank).where(F.col("r") <= per_language)
     sample = known.select("doc_id", "text", "lang").join(ids.select("doc_id"), "doc_id", "left_semi").select("text", "lang").toArrow()
     return fit(sample["text"].cast(pa.binary()).to_pylist(), sample["lang"].to_pylist(), frequencies, n)
 

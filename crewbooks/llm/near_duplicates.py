@@ -204,14 +204,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = with_possible(docs.select("doc_id", "text"), wanted, "doc_id").where("possible").drop("possible").join(wanted, "doc_id", "left_semi")
     sets = stored(shingles_of(texts), "shingles")
     # 4. and 5. Confirm them and join them to groups, then look across groups.
-    links = stored(confirmed(stars, sets, percent), "links")
-    groups = components(links)
+    groups = components(stored(confirmed(stars, sets, percent), "links"))
     for search in (central_pairs, all_pairs):
         pairs = search(possible_rows(members, groups, sets, percent), sets, percent)
         more = stored(confirmed(pairs, sets, percent), "links")
         if more.take(1):
-            links = links.union(more)
-            groups = components(links)
+            # What is grouped already is linked as stars, which settle at once.
+            groups = components(groups.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(more))
     named = heads.select("key1", "key2", "head").join(groups.withColumnRenamed("id", "head"), "head", "left").select(
         "key1", "key2", F.coalesce("component_id", "head").alias("component_id"))
     empty = sketch.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

@@ -22,6 +22,8 @@ from crewbooks.session import checkpoint_root
 JOB_CHILDREN = {"expendables": "job_id", "executants": "job", "costs": "job_id", "wages": "job_id"}
 # Child tables of a worker and the column naming it.
 WORKER_CHILDREN = {"executants": "worker", "wages": "worker_id", "monthly_wage": "worker_id"}
+# Child tables of a job type and the column naming it.
+TYPE_CHILDREN = {"jobs": "types"}
 
 
 def _split(df: DataFrame, col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,14 +88,16 @@ def delete_types(job_types: DataFrame, jobs: DataFrame, type_ids: DataFrame) ->
 
 def mapping_conflicts(mapping: DataFrame, parent: DataFrame) -> DataFrame:
     """Mapping rows whose new id is already a parent id that is not itself
-    remapped, or that share a new id with another mapping row."""
-    olds = mapping.select(F.col("old_id").alias("_o"))
+    remapped, that share a new id with another old id, or whose old id has
+    several new ones."""
+    m = mapping.select("old_id", "new_id").distinct()
+    olds = m.select(F.col("old_id").alias("_o"))
     taken = parent.select(F.col("id").alias("new_id")).join(olds, F.col("new_id") == F.col("_o"), "left_anti")
-    clash = mapping.join(taken, "new_id", "left_semi")
-    shared = mapping.groupBy("new_id").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    return clash.select("old_id", "new_id").unionByName(
-        mapping.join(shared, "new_id", "left_semi").select("old_id", "new_id")
-    )
+    out = m.join(taken, "new_id", "left_semi").select("old_id", "new_id")
+    for key in ("new_id", "old_id"):
+        shared = m.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > 1)
+        out = out.unionByName(m.join(shared, key, "left_semi").select("old_id", "new_id"))
+    return out
 
 
 def remap(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame:
@@ -104,24 +108,41 @@ def remap(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame:
     return df.join(m, F.col(col) == F.col("_old"), "left").select(*cols)
 
 
-def rekey_jobs(
-    tables: dict[str, DataFrame], mapping: DataFrame
+def rekey(
+    tables: dict[str, DataFrame], parent: str, children: dict[str, str], mapping: DataFrame
 ) -> tuple[dict[str, DataFrame], bool]:
-    """Change job ids by ``mapping`` and carry them to every child table.
+    """Change the ids of ``parent`` by ``mapping`` (``old_id, new_id``) and
+    carry them to every table of ``children`` that is given.
 
-    The whole mapping is refused (tables returned unchanged, ``False``)
-    if it would make two jobs share an id. Row counts never change.
+    The whole mapping is refused (tables returned unchanged, ``False``) if
+    two rows with different ids would come to share one. References to
+    absent parents stay, and row counts never change.
     """
-    if mapping_conflicts(mapping, tables["jobs"]).limit(1).count() > 0:
+    if mapping_conflicts(mapping, tables[parent]).take(1):
         return dict(tables), False
     out = dict(tables)
-    out["jobs"] = remap(tables["jobs"], "id", mapping)
-    for name, col in JOB_CHILDREN.items():
+    present = mapping.distinct().join(tables[parent].select(F.col("id").alias("old_id")), "old_id", "left_semi")
+    for name, col in [(parent, "id"), *children.items()]:
         if name in tables:
-            out[name] = remap(tables[name], col, mapping)
+            out[name] = remap(tables[name], col, present)
     return out, True
 
 
+def rekey_jobs(tables: dict[str, DataFrame], mapping: DataFrame) -> tuple[dict[str, DataFrame], bool]:
+    """Change job ids in jobs, materials, crew, prices and wages; see :func:`rekey`."""
+    return rekey(tables, "jobs", JOB_CHILDREN, mapping)
+
+
+def rows_per_parent(tables: dict[str, DataFrame], children: dict[str, str]) -> DataFrame:
+    """``table_name, parent_id, row_count``: how many rows of each child
+    table name each parent. Rows naming none (NULL) are left out."""
+    return reduce(DataFrame.unionByName, [
+        tables[name].where(F.col(col).isNotNull()).groupBy(F.col(col).cast("bigint").alias("parent_id"))
+        .agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "parent_id", "row_count")
+        for name, col in children.items()
+    ])
+
+
 def phone_merge_map(workers: DataFrame) -> DataFrame:
     """``old_id, new_id`` for workers sharing a non-NULL phone: each is
     merged into the lowest id of its phone group."""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewbooks.operators import cascades, corrections, ingest, payroll, quality, stats
+from crewbooks.operators import cascades, corrections, ingest, payroll, quality, repricing, stats
 from crewbooks.operators.crew import crew_size_per_job as _crew_size_per_job
 from crewbooks.operators.crew import resolve_crew as _resolve_crew
 from crewbooks.operators.payroll import close_months, monthly_totals
@@ -35,6 +35,12 @@ def price_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _books(spark, data_dir).costs
 
 
+def reprice_updated_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old and new price of jobs whose materials were entered again."""
+    b = _books(spark, data_dir)
+    return repricing.reprice_updated_jobs(b["jobs"], b["expendables"], b["job_types"], b.pairs)
+
+
 def split_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced job's price split equally over its crew."""
     return _books(spark, data_dir).wages

@@ -169,6 +169,19 @@ def run_rekey_jobs(spark: SparkSession, tables_dir: str, out_dir: str, mapping:
     return ok
 
 
+def run_rekey_workers_and_types(
+    spark: SparkSession, tables_dir: str, out_dir: str, workers: DataFrame, types: DataFrame
+) -> dict[str, bool]:
+    """Change worker and job type ids, each by its own mapping, in every
+    table that names them, and write those tables. A refused mapping changes
+    nothing; the result tells for each whether it was applied."""
+    t = _derived_tables(Books.read(spark, tables_dir))
+    t, workers_ok = cascades.rekey(t, "workers", cascades.WORKER_CHILDREN, workers)
+    t, types_ok = cascades.rekey(t, "job_types", cascades.TYPE_CHILDREN, types)
+    _write_all(t, ["workers", "job_types", *cascades.TYPE_CHILDREN, *cascades.WORKER_CHILDREN], out_dir)
+    return {"workers": workers_ok, "job_types": types_ok}
+
+
 def run_merge_workers(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Merge workers sharing a phone into the lowest id: write workers,
     crew, wages and monthly rows under the kept ids."""

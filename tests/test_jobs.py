@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from crewbooks.operators import cascades
+from crewbooks.operators import cascades, repricing
 from crewbooks.plans import jobs
 from crewbooks.plans.books import Books
 from crewbooks.sources.schemas import SCHEMAS
@@ -205,6 +205,38 @@ def test_rekey_pipeline_keeps_counts(spark, sf0001, scratch):
     assert moved == b.costs.join(mapping.select(F.col("old_id").alias("job_id")), "job_id", "left_semi").count()
 
 
+def test_worker_and_type_ids_reach_every_table(spark, sf0001, scratch):
+    b = Books.read(spark, sf0001)
+    up = F.col("id").alias("old_id"), (F.col("id") + 10**12).cast("bigint").alias("new_id")
+    taken = spark.range(1, 2).select(F.col("id").alias("old_id"), F.lit(2).cast("bigint").alias("new_id"))
+    done = jobs.run_rekey_workers_and_types(spark, sf0001, scratch, b["workers"].select(*up), taken)
+    assert done == {"workers": True, "job_types": False}
+    ids = b["workers"].select(F.col("id").alias("_id"))
+    for name, df in (("executants", b["executants"]), ("wages", b.wages), ("monthly_wage", b.totals)):
+        col = cascades.WORKER_CHILDREN[name]
+        out = parquet(spark, scratch, name)
+        assert out.count() == df.count()
+        assert out.where(F.col(col) > 10**12).count() == df.join(ids, F.col(col) == F.col("_id"), "left_semi").count()
+        assert out.join(ids, F.col(col) == F.col("_id"), "left_semi").count() == 0
+    assert rows_of_spark(parquet(spark, scratch, "jobs")) == rows_of_spark(b["jobs"])
+
+
+def test_new_materials_change_only_their_job(spark, sf0001):
+    b = Books.read(spark, sf0001)
+    job = b.costs.join(b["jobs"].where("types = 3").select(F.col("id").alias("job_id")), "job_id").join(
+        b.wages.select("job_id"), "job_id", "left_semi").where("cost > 0").orderBy("job_id").first()
+    last = b["expendables"].where(F.col("job_id") == job.job_id).limit(1).withColumns(
+        {"id": F.lit(10**15).cast("bigint"), "camera": F.lit(100).cast("tinyint")})
+    materials = b["expendables"].where("job_id is not null").dropDuplicates(["job_id"]).unionByName(last)
+    out = repricing.reprice_updated_jobs(b["jobs"], materials, b["job_types"], b.pairs)
+    row = out.first()
+    assert out.count() == 1 and row.job_id == job.job_id and row.changed
+    costs, wages = repricing.apply_new_prices(b.costs, b.wages, out)
+    assert rows_of_spark(costs.exceptAll(b.costs)) == rows_of_spark(out.select("job_id", F.col("new_cost").alias("cost")))
+    moved = wages.exceptAll(b.wages).collect()
+    assert len(moved) == row.worker_count and {r.wage for r in moved} == {row.new_wage}
+
+
 def test_merge_pipeline_moves_pay(spark, sf0001, scratch):
     b = Books.read(spark, sf0001)
     mapping = cascades.phone_merge_map(b["workers"])

@@ -5,9 +5,12 @@ word windows. Plain rules reject the shortest and most repetitive texts. For
 the rest, cutoffs are learnt for each group of documents (such as a language)
 from documents labelled good: each is the strictest one for which an exact
 binomial bound still guarantees that at most the stated share of good
-documents is rejected. The confidence is divided by the number of cutoffs
-tried, so the guarantee holds for all of them together. A group with too few
-labels to guarantee anything gets no cutoff. Everything is built-in Spark
+documents is rejected. Cutoffs are tested from the loosest to the strictest up
+to the first failure. A looser one never rejects more, so a wrong one can only
+be chosen if the first wrong one passes, and the doubt need not be divided by
+the number of steps. It is divided by groups and measures, so the guarantee
+holds for all of them together. A group with too few labels for a cutoff of
+its own gets the one learnt over all groups. Everything is built-in Spark
 functions, and a text's windows are sorted within its own row.
 """
 
@@ -77,17 +80,22 @@ def allowed_rejections(n: Column, rate: float, doubt: float) -> Column:
 
 
 def cutoffs(good: DataFrame, rate: float, doubt: float) -> DataFrame:
-    """``stratum, measure, cutoff``: reject values above the cutoff. ``good``
-    holds the stratum and measures of documents labelled good."""
+    """``pooled, stratum, measure, cutoff``: reject values above the cutoff.
+    ``good`` holds the stratum and measures of documents labelled good. Rows
+    with ``pooled`` are learnt over all strata."""
+    keys = ["pooled", "stratum", "measure"]
     each = good.select("stratum", F.explode(F.create_map(*(x for m in MEASURES for x in (F.lit(m), F.col(m))))).alias("measure", "value"))
-    counts = each.groupBy("stratum", "measure", "value").agg(F.count(F.lit(1)).alias("c"))
-    group = Window.partitionBy("stratum", "measure")
+    own = stored(each.groupBy("stratum", "measure", "value").agg(F.count(F.lit(1)).alias("c")), "label_counts")
+    pool = own.groupBy("measure", "value").agg(F.sum("c").alias("c")).select(F.lit(True).alias("pooled"), F.lit("").alias("stratum"), "measure", "value", "c")
+    counts = own.select(F.lit(False).alias("pooled"), "*").unionByName(pool)
+    group = Window.partitionBy(*keys)
     above = group.orderBy(F.desc("value"))
-    tried = max(1, counts.select("stratum", "measure").distinct().count()) * STEPS
+    tried = max(1, counts.select(*keys).distinct().count())
     sized = counts.select("*", F.sum("c").over(group).alias("n"), (F.sum("c").over(above) - F.col("c")).alias("rejected"))
     most = allowed_rejections(F.col("n"), rate / len(MEASURES), doubt / tried)
-    limits = sized.select("stratum", "measure", "n").distinct().select("stratum", "measure", most.alias("most"))
-    return sized.join(limits, ["stratum", "measure"]).where("rejected <= most").groupBy("stratum", "measure").agg(F.min("value").alias("cutoff"))
+    limits = sized.select(*keys, "n").distinct().select(*keys, most.alias("most"))
+    # Rejections only grow as the cutoff falls: the lowest that passes is the last before the first failure.
+    return sized.join(limits, keys).where("rejected <= most").groupBy(*keys).agg(F.min("value").alias("cutoff"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", rate: float = 0.02, doubt: float = 0.05) -> DataFrame:
@@ -97,17 +105,23 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", rat
 
     ``labels`` (doc_id, quality) marks good documents with 1; other labels
     and unlabelled documents play no part in the cutoffs. But for ``doubt``,
-    at most ``rate`` of the good documents of any stratum are rejected by the
-    cutoffs. A null stratum is a stratum of its own. Null and empty texts fail
-    for want of words. Without labels only the plain rules apply.
+    at most ``rate`` of the good documents of any stratum with cutoffs of its
+    own are rejected by them; with the default figures and four strata that
+    takes some 850 labels. Other strata get the cutoffs learnt over all strata,
+    which reject at most ``rate`` of all good documents taken together, though
+    it may be more in a single stratum. A null stratum is a stratum of its own.
+    Null and empty texts fail for want of words. With too few labels over all
+    strata only the plain rules apply.
     """
     counts = text_counts(docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "text"), ["doc_id", "stratum"])
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     counts = stored(counts.withColumn("base_failed", failed), "text_counts")
     measured = counts.withColumns({m: F.least(F.lit(STEPS - 1).cast("long"), F.expr(e)) for m, e in MEASURES.items()})
     good = measured.where("not base_failed").join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    limits = cutoffs(good, rate, doubt).groupBy("stratum").agg(*(F.max(F.when(F.col("measure") == m, F.col("cutoff"))).alias(f"max_{m}") for m in MEASURES))
-    broken = F.coalesce(*(F.when(F.col(m) > F.col(f"max_{m}"), F.lit(m)) for m in MEASURES))
-    return measured.join(limits, "stratum", "left").select(
+    limits = stored(cutoffs(good, rate, doubt), "cutoffs")
+    most = lambda name: [F.max(F.when(F.col("measure") == m, F.col("cutoff"))).alias(f"{name}_{m}") for m in MEASURES]
+    own, pool = limits.where("not pooled").groupBy("stratum").agg(*most("own")), limits.where("pooled").agg(*most("pool"))
+    broken = F.coalesce(*(F.when(F.col(m) > F.coalesce(f"own_{m}", f"pool_{m}"), F.lit(m)) for m in MEASURES))
+    return measured.join(own, "stratum", "left").crossJoin(pool).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & broken.isNull()).alias("kept"), F.when(~F.col("base_failed"), broken).alias("failed_measure"))

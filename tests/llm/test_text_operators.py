@@ -137,6 +137,15 @@ def test_quality_counts(spark, docs, none):
     assert quality_rules.judge_quality(none, labels).count() == 0
 
 
+def test_quality_cutoffs_reach_every_language(spark):
+    # Made-up texts: 1000 good ones in one language, 30 in another, and one full of symbols in each of three.
+    good = [(i, prose(i % 50, 60), "aa" if i < 1000 else "bb") for i in range(1030)]
+    bad = [(2000 + k, prose(k, 60) + " #$%&|" * 9, lang) for k, lang in enumerate(["aa", "bb", "cc"])]
+    labels = spark.createDataFrame([(i, 1) for i, *_ in good], "doc_id long, quality int")
+    rows = quality_rules.judge_quality(spark.createDataFrame(good + bad, "doc_id long, text string, lang string"), labels).collect()
+    assert {r.doc_id: r.failed_measure for r in rows if not r.kept} == dict.fromkeys([2000, 2001, 2002], "symbols")
+
+
 def test_url_rules_and_list(spark):
     urls = [None, "no scheme", "http://", "http://A.Org/x?y", "https://www.bad.net/p/#f", "ftp://sub.b.com/de/1", "http://notb.com/de/1", "http://bad.net/p"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

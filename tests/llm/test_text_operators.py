@@ -179,6 +179,13 @@ def test_benchmark_items_with_other_numbers(spark, docs):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(rows, bench).collect()] == [(1, 5)]
 
 
+def test_benchmark_items_of_numbers_or_few_words(spark):
+    items = ["What is 15 + 27 + 33 - 8?", "Who wrote Hamlet?", "In which year did Ada leave?"]
+    rows = spark.createDataFrame([(i, f"{prose(i, 20)} 3) {t} {prose(i + 5, 20)}") for i, t in enumerate([*items, "What is 16 + 28 + 34 - 9?", "Who wrote Faust?"])], "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.share) for r in decontamination.find_benchmark_items(rows, bench).collect()) == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
+
+
 def test_classifiers_on_held_out_texts(spark):
     tongues = {"xx": "abcdefgh", "yy": "mnopqrst"}
     say = lambda k, i: " ".join("".join(np.random.default_rng(i * 50 + j).choice(list(tongues[k]), 5)) for j in range(30))

@@ -11,6 +11,10 @@ whatever the item consists of. Windows that are mostly placeholders would fit
 anything, so they are compared only in this way. Items shorter than a window
 are hashed as a whole.
 
+A capitalised word that begins a sentence may be a name or not. A further
+reading takes it for one, unless it is a common opening word, and leaves its
+value to the check of the slots.
+
 A bit map of fixed size, made from the benchmark's windows, keeps nearly all
 windows of clean documents from leaving their task; the join is exact.
 """
@@ -27,8 +31,19 @@ from crewbooks.llm.texts import BASE, BYTE_CODES, LOWER, add_text_columns, join_
 
 WINDOW, LITERALS = 5, 3  # words in a window; fewest of them that are no placeholders
 MAP_BITS = 22
-READINGS = range(2)  # as it stands, with placeholders
+READINGS = range(3)  # as it stands, with placeholders, with placeholders for sentence openings too
 UNITS = "mm cm m km in ft mi mg g kg lb oz ml l s ms min h hour hours day days week weeks month months year years usd eur dollars euros cents percent mph kmh"
+#: Words that begin sentences without being names, in English, German, French and Spanish.
+OPENINGS = """
+a an the this that these those what which who whom whose when where why how if in on at by for from of to with as and or but so not no
+yes is are was were do does did has have had can could would should he she it they we you his her its their our your my there then
+each every all some one two after before during while because since
+der die das den dem des ein eine einer was wer wie wo wann warum welche welcher welches wenn im am an auf mit von zu und oder aber ist
+sind war er sie es wir ihr ich nach vor für bei
+le la les l un une du de que qui quoi quel quelle quels quelles comment où quand pourquoi si dans en au aux avec pour par sur et ou
+mais est sont il elle ils elles on nous vous je ce cette ces son sa ses
+el los las unos unas qué quién cuál cuáles cuándo cuánto cuántos cuántas cómo dónde por para con del al y o pero es son su sus este esta
+"""
 _OUTSIDE = np.ones(256, bool)
 _OUTSIDE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _CODES = BYTE_CODES[LOWER]
@@ -48,7 +63,7 @@ def _among(code: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return codes[np.minimum(np.searchsorted(codes, code), len(codes) - 1)] == code
 
 
-_UNIT_CODES = np.sort(_word_codes(np.frombuffer((UNITS + " ").encode(), np.uint8))[2])
+_UNIT_CODES, _OPENING_CODES = (np.sort(_word_codes(np.frombuffer((words + " ").encode(), np.uint8))[2]) for words in (UNITS, OPENINGS))
 
 
 def template_windows(texts: list[bytes | None], widths: list[int] | None, marked: np.ndarray | None = None):
@@ -58,8 +73,9 @@ def template_windows(texts: list[bytes | None], widths: list[int] | None, marked
 
     Reading 0 is the window as it stands, in each of the ``widths``, or
     without them in full width or over the whole of a shorter text. Reading 1
-    has placeholders, and is left out where there are none to put or too few
-    literal words. The depth is the last reading that the window allows.
+    has placeholders, and reading 2 also for names that begin a sentence. Both
+    are left out where they add no placeholder or leave too few literal words.
+    The depth is the last reading that the window allows.
     ``marked`` tells by the top bits of a hash whether it is wanted.
     """
     data, starts = join_texts(texts)
@@ -73,7 +89,9 @@ def template_windows(texts: list[bytes | None], widths: list[int] | None, marked
     stops = np.concatenate(([0], np.cumsum(_STOPS[data])))
     opens = np.concatenate(([True], stops[start[1:]] > stops[end[:-1]]))  # a sentence begins
     second = data[np.minimum(start + 1, len(data) - 1)]
-    name = (first >= 65) & (first <= 90) & (second >= 97) & ~opens
+    capital = (first >= 65) & (first <= 90) & (second >= 97)
+    name = capital & ~opens
+    opening = capital & opens & ~unit & ~_among(word, _OPENING_CODES)
     text = np.searchsorted(starts, start, "right") - 1
     before = np.searchsorted(start, starts)
     depth = np.zeros(len(word), np.int64)
@@ -97,16 +115,19 @@ def template_windows(texts: list[bytes | None], widths: list[int] | None, marked
     n = max(0, len(word) - WINDOW + 1)
     slot = number | unit | name
     template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, word)))
-    slots = sum(slot[k : n + k].astype(np.int64) for k in range(WINDOW))
-    depth[:n][slots <= WINDOW - LITERALS] = 1
-    add(1, template, WINDOW, (slots > 0) & (slots <= WINDOW - LITERALS))
+    count = lambda these: sum(these[k : n + k].astype(np.int64) for k in range(WINDOW))
+    slots, openings = count(slot), count(opening)
+    light, lighter = slots <= WINDOW - LITERALS, slots + openings <= WINDOW - LITERALS
+    depth[:n] = light.astype(np.int64) + lighter
+    add(1, template, WINDOW, (slots > 0) & light)
+    add(2, np.where(opening, _NAME, template), WINDOW, (openings > 0) & lighter)
     h, at, reading, width = (np.concatenate(x) for x in zip(*found, strict=True))
     order = np.argsort(text[at], kind="stable")
     h, at, reading, width = h[order], at[order], reading[order], width[order]
 
     def values(i: int) -> list[str]:
         w = int(at[i])
-        return [data[start[k] : end[k]].tobytes().decode("utf-8").lower() for k in range(w, w + WINDOW) if slot[k]] if reading[i] else []
+        return [data[start[k] : end[k]].tobytes().decode("utf-8").lower() for k in range(w, w + WINDOW) if slot[k] or (opening[k] and reading[i] == 2)] if reading[i] else []
 
     return h, text[at], [at - before[text[at]], width, reading, depth[at]], values
 

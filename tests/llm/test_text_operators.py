@@ -186,6 +186,16 @@ def test_benchmark_items_of_numbers_or_few_words(spark):
     assert sorted((r.doc_id, r.item_id, r.share) for r in decontamination.find_benchmark_items(rows, bench).collect()) == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
 
 
+def test_benchmark_items_with_other_names_at_sentence_starts(spark):
+    item = ("Anna has 12 red apples in her basket. Anna gives 5 of them to her brother Ben. Ben eats 2 of the apples and gives the rest back. "
+            "How many apples does Anna have now?")
+    other = item.replace("Anna", "Maria").replace("Ben", "Tom").replace("12", "17").replace("5", "6")
+    torn = other.replace("Maria gives", "Clara gives").replace("Tom eats", "Paul eats")  # names no longer repeat where the item's do
+    rows = spark.createDataFrame([(1, f"{prose(7, 40)}. {other} {prose(8, 40)}"), (2, torn), (3, "Paris is the capital of France.")], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, item), (6, "What is the capital of France?")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(rows, bench).collect()] == [(1, 5)]
+
+
 def test_classifiers_on_held_out_texts(spark):
     tongues = {"xx": "abcdefgh", "yy": "mnopqrst"}
     say = lambda k, i: " ".join("".join(np.random.default_rng(i * 50 + j).choice(list(tongues[k]), 5)) for j in range(30))

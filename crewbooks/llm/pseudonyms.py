@@ -123,14 +123,25 @@ def _phone(text: str, key: bytes) -> str:
     return code + _characters(text[len(code):], key, "phone")
 
 
+#: The length of an account number (IBAN) in each country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_KNOWN = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+_OTHER = f"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+
 #: How each kind of value is found and replaced; the first that fits counts.
 KINDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
-    "iban": (r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
+    "iban": (rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_KNOWN}|{_OTHER})\b", _iban),
     "secret": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])", lambda t, k: _characters(t, k, "secret", "0123456789abcdef")),
     "ip": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _address),
     "date": (r"(?<![0-9.-])(?:[0-9]{4}(?P<s1>[-./])[0-9]{2}(?P=s1)[0-9]{2}|[0-9]{2}(?P<s2>[-./])[0-9]{2}(?P=s2)[0-9]{4})(?![0-9]|[-.][0-9])", _date),
-    "phone": (r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z])|\+[0-9]{9,15}(?![0-9])", _phone),
+    "phone": (r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z])|\+[0-9]{9,15}(?![0-9])"
+              r"|(?<![0-9A-Za-z+])\+[0-9](?:[ .()/-]{0,3}[0-9]){7,14}(?![0-9])", _phone),
     "social": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda t, k: _characters(t, k, "social")),
     "number": (r"(?<![0-9A-Za-z.])(?:[0-9]{4}(?P<s3>[ -])[0-9]{4}(?P=s3)[0-9]{4}(?P=s3)[0-9]{1,7}|[0-9]{9,19})(?![0-9A-Za-z])", _card),
 }
@@ -145,18 +156,26 @@ def pseudonymise(text: str, key: bytes, new=None) -> tuple[str, int]:
     new = new or (lambda kind, value: KINDS[kind][1](value, key))
     count = 0
 
-    def put(match: re.Match) -> str:
+    def replaced(line: str) -> str:
         nonlocal count
-        kind = next(k for k in KINDS if match[k] is not None)
-        value = new(kind, match[0])
-        count += value != match[0]
-        return value
+        parts, done, at = [], 0, 0
+        while match := _ANY.search(line, at):
+            kind = next(k for k in KINDS if match[k] is not None)
+            value = new(kind, match[0])
+            at = match.end()
+            if value != match[0]:
+                count += 1
+                parts += line[done : match.start()], value
+                done = at
+            elif kind == "iban":  # none after all, so other values may begin within
+                at = match.start() + 4
+        return "".join(parts) + line[done:]
 
     # Patterns never cross a line end, so only lines with a sign are searched.
     lines = text.split("\n")
     for i, line in enumerate(lines):
         if _SIGNS.search(line):
-            lines[i] = _ANY.sub(put, line)
+            lines[i] = replaced(line)
     return "\n".join(lines), count
 
 

@@ -170,6 +170,20 @@ def test_pseudonyms_keep_format_and_links(docs):
     assert rows[0] is None and rows[3] == "" and rows[15] == BASE
 
 
+@pytest.mark.parametrize("value", [
+    # Made-up personal data and numbers from public examples.
+    "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "FR1420041010050500013M02606", "NO93 8601 1117 947",
+    "+49 30 12345678", "+44 20 7946 0958", "+33 1 23 45 67 89", "+49 (0)30 1234567", "+1 (017) 555-7713",
+])
+def test_pseudonyms_for_european_accounts_and_phones(value):
+    key = b"k" * 32
+    new, n = pseudonyms.pseudonymise(value, key)
+    assert n == 1 and new != value and re.sub("[0-9A-Z]", "0", new) == re.sub("[0-9A-Z]", "0", value)
+    assert pseudonyms.pseudonymise(f"pay {value} BIC or {value}, soon", key) == (f"pay {new} BIC or {new}, soon", 2)
+    # What only looks like an account number hides no card behind it.
+    assert "4111" not in pseudonyms.pseudonymise("BE12 4111 1111 1111 1111", key)[0]
+
+
 def test_benchmark_items_with_other_numbers(spark, docs):
     item = "a train leaves the old station with 12 coaches and after 40 km it has lost 12 of its many passengers to the cold"
     found = prose(7, 40) + ". " + item.replace("12", "31").replace("40", "55") + ". " + prose(8, 40)

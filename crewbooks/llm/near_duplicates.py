@@ -170,7 +170,7 @@ def all_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     lacks = pairs.join(one, "head").join(two, "lead").select(
         "head", "lead", F.size("slead").alias("size"), F.array_except("slead", "shead").alias("lacks"))
     lacks = lacks.select("head", "lead", "size", (F.col("size") - F.size("lacks")).alias("has"), *_marks(F.col("lacks")))
-    led = led.join(lacks, ["head", "lead"]).withColumn("beyond", F.col("common") - F.col("has"))
+    led = led.join(lacks, ["head", "lead"]).withColumn("beyond", F.greatest(F.col("common") - F.col("has"), F.lit(0)))  # the lead has nothing beyond itself
     columns = ["head", "grp", "n", "common", "beyond", "m0", "m1", "m2", "m3"]
     left, right = (led.select("band", *(["size"] if k == "1" else []), *(F.col(c).alias(c + k) for c in columns)) for k in "12")
     lacking = sum(F.bit_count(F.col(f"m{k}1").bitwiseOR(F.col(f"m{k}2"))) for k in range(4))

@@ -122,6 +122,13 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_pairs_with_the_lead_of_a_band_are_not_ruled_out(spark):
+    # 92 of 108 shingles in common: 85%.
+    sets = spark.createDataFrame([(1, list(range(100))), (2, list(range(8, 108)))], "doc_id long, shingles array<long>")
+    rows = spark.createDataFrame([(7, 1, 1, 100, 92), (7, 2, 2, 100, 92)], "band long, head long, grp long, n long, common long")
+    assert [tuple(r) for r in near_duplicates.all_pairs(rows, sets, 75).collect()] == [(1, 2)]
+
+
 def test_quality_counts(spark, docs, none):
     labels = spark.createDataFrame([(0, 1), (0, 1), (15, None)], "doc_id long, quality int")
     rows = {r.doc_id: r for r in quality_rules.judge_quality(docs, labels).collect()}

@@ -21,6 +21,7 @@ from crewbooks.llm import (
     repeats,
     token_files,
     toxicity,
+    whitening,
 )
 from crewbooks.session import work_dir
 from crewbooks.sources.tables import table_path
@@ -101,3 +102,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document, with cutoffs by language."""
     return quality_rules.judge_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's values on the leading components, scaled to unit variance."""
+    out = whitening.whiten(read(spark, data_dir, "embeddings"))
+    return out.withColumn("deviation", F.col("deviation").cast("long"))

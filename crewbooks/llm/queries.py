@@ -19,6 +19,7 @@ from crewbooks.llm import (
     pseudonyms,
     quality_rules,
     repeats,
+    source_terms,
     token_files,
     toxicity,
     whitening,
@@ -108,3 +109,8 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's values on the leading components, scaled to unit variance."""
     out = whitening.whiten(read(spark, data_dir, "embeddings"))
     return out.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the words of each language's sources differ."""
+    return source_terms.audit_sources(read(spark, data_dir, "documents"))

@@ -182,3 +182,11 @@ def shingle_sets(texts: list[bytes | None], size: int = 5) -> tuple[np.ndarray,
         out.append(s)
         lengths[i] = len(s)
     return (np.concatenate(out) if out else np.zeros(0, np.uint64)), lengths
+
+
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """The UTF-8 bytes ``data[start:end]`` of each span as an Arrow string."""
+    offsets = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, out=offsets[1:])
+    places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[places]))

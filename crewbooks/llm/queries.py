@@ -20,6 +20,7 @@ from crewbooks.llm import (
     quality_rules,
     repeats,
     source_terms,
+    text_scores,
     token_files,
     toxicity,
     whitening,
@@ -114,3 +115,12 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the words of each language's sources differ."""
     return source_terms.audit_sources(read(spark, data_dir, "documents"))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, by models learnt outside a held-out seventh."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = text_scores.train(docs.where(~apart))
+    out = text_scores.score_texts(docs, model, learnt=~apart)
+    return out.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -17,6 +17,7 @@ Probabilities of a bit's two values add up to one, so those of all texts do.
 from __future__ import annotations
 
 import heapq
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,16 +68,16 @@ class Spelling:
 
 def spelling(pairs: np.ndarray) -> Spelling:
     """The code that suits these counts of character pairs (256 by 256)."""
-    lengths, bits, nodes = [], [], []
+    lengths, bits, nodes = array("q"), array("B"), array("I")
     common = pairs.sum(axis=0) + 0.01
     common = common / common.sum()
     for row in pairs:
         for code in huffman((row + common).tolist()):
             lengths.append(len(code))
-            bits += [c == "1" for c in code]
-            nodes += [int("1" + code[:k], 2) & 0xFFFFFFFF for k in range(len(code))]
-    lengths = np.array(lengths)
-    return Spelling(np.cumsum(lengths) - lengths, lengths, np.array(bits), np.array(nodes, np.uint64).astype(np.uint32) * np.uint32(0x85EBCA6B))
+            bits.extend(c == "1" for c in code)
+            nodes.extend(int("1" + code[:k], 2) & 0xFFFFFFFF for k in range(len(code)))
+    lengths = np.frombuffer(lengths, np.int64)
+    return Spelling(np.cumsum(lengths) - lengths, lengths, np.frombuffer(bits, bool), np.frombuffer(nodes, np.uint32) * np.uint32(0x85EBCA6B))
 
 
 @dataclass
@@ -134,14 +135,21 @@ def bits(words: Words, spell: Spelling, chunk: int = CHUNK):
 # -- Counting ----------------------------------------------------------------------
 
 
-def count_bits(words: Words, times: np.ndarray, spell: Spelling) -> list[np.ndarray]:
-    """For every table, the counts of 0 and 1 at each slot from words seen
-    ``times`` times each."""
-    tables = [np.zeros(2 << b) for b in BITS]
-    for bit, word, slots in bits(words, spell, 1 << 19):
+def new_tables() -> list[np.ndarray]:
+    """For every context, the counts of 0 and 1 at each slot."""
+    return [np.zeros(2 << b) for b in BITS]
+
+
+def count_bits(tables: list[np.ndarray], words: Words, times: np.ndarray, spell: Spelling, chunk: int = 1 << 19) -> list[np.ndarray]:
+    """Add the bits of words seen ``times`` times each to ``tables``."""
+    for bit, word, slots in bits(words, spell, chunk):
         n = times.take(word)
         for table, at in zip(tables, slots, strict=True):
-            table += np.bincount(at * 2 + bit, n, len(table))
+            at = at * 2 + bit
+            if len(at) * 8 > len(table):
+                table += np.bincount(at, n, len(table))
+            else:
+                np.add.at(table, at, n)
     return tables
 
 
@@ -189,9 +197,8 @@ def learn_mixer(spell: Spelling, counts: list[np.ndarray], sample: Words) -> Mix
     """Weights and refinement for these counts, learnt along the ``sample``.
     Its own bits are taken out of the counts meanwhile, so that they are as
     new to the tables as those of any other text."""
-    own = count_bits(sample, np.ones(sample.word.max(initial=-1) + 1), spell)
-    tables = [predictions(np.maximum(c - o, 0)) for c, o in zip(counts, own, strict=True)]
-    del own
+    own = count_bits(new_tables(), sample, np.ones(sample.word.max(initial=-1) + 1), spell, CHUNK)
+    tables = [predictions(np.maximum(c - own.pop(0), 0)) for c in counts]
     gates = 1 << len(GATE)
     weights = np.full((gates, len(BITS)), 0.3 / STEP, np.float32)
     steps = 0

@@ -422,7 +422,7 @@ def stream_split_wages(spark, data_dir):
     from crewbooks.streaming.costing import run_costing_stream, run_wage_stream
     root = _stream_dir(spark, "wages")
     h = run_costing_stream(spark, data_dir, data_dir, root + "/pricing", file_glob="expendables.parquet")
-    w = run_wage_stream(spark, h.prices_t.root, data_dir, root + "/split")
+    w = run_wage_stream(spark, h.prices_t, data_dir, root + "/split")
     return w.wages_t.read()
 
 

@@ -2,9 +2,8 @@
 
 Every job reads the stored tables of ``tables_dir`` and writes its results
 under ``out_dir`` as Parquet (never over its own input, which Spark
-refuses). Jobs that append to stored tables write each run to its own
-``batch_id=<run>`` folder, so rerunning a failed run replaces its own
-output and never doubles it.
+refuses). What a run appends to stored tables counts all at once or not at
+all, so a failed run can be repeated, under its own number or a new one.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from crewbooks.plans.books import Books
 from crewbooks.sources.schemas import SCHEMAS
 from crewbooks.sources.tables import LOADED_TABLES, load_tables, write_table
 from crewbooks.streaming.requests import CloseMonthStream, IngestStream
-from crewbooks.streaming.store import BatchTable, path_exists
+from crewbooks.streaming.store import BatchTable, Runs, part
 
 
 def _out(out_dir: str, name: str) -> str:
@@ -67,10 +66,8 @@ def run_ingest(
 ) -> IngestStream:
     """Ingest a batch of job requests as run ``run_id``: new jobs,
     materials, crew, prices and wages appended under ``out_dir``, rejected
-    requests with code and message, and the audit log written last."""
+    requests with code and message, and the audit log."""
     h = IngestStream(spark, tables_dir, out_dir, now)
-    if not path_exists(spark, h.t["outcomes"].root):
-        h.init()
     h(requests, run_id)
     return h
 
@@ -81,8 +78,6 @@ def run_close_month(
     """Close the requested months as run ``run_id``; months closed by an
     earlier run are refused."""
     h = CloseMonthStream(spark, tables_dir, out_dir, now)
-    if not path_exists(spark, h.rows_t.root):
-        h.init()
     h(requests, run_id)
     return h
 
@@ -196,15 +191,12 @@ def run_incremental(spark: SparkSession, tables_dir: str, store_dir: str, run_id
     leaving stored (possibly corrected) rows untouched. Returns the numbers
     of price and wage rows added; a second run adds none."""
     b = Books.read(spark, tables_dir)
-    costs_t = BatchTable(spark, os.path.join(store_dir, "costs"), SCHEMAS["costs"])
-    wages_t = BatchTable(spark, os.path.join(store_dir, "wages"), SCHEMAS["wages"])
-    for t in (costs_t, wages_t):
-        if not path_exists(spark, t.root):
-            t.init()
-    new_costs, new_wages = new_costs_and_wages(b.costs, b.pairs, costs_t.read(before=run_id))
-    costs_t.write(new_costs, run_id)
-    wages_t.write(new_wages, run_id)
-    here = os.path.join
-    n_costs = spark.read.schema(SCHEMAS["costs"]).parquet(here(costs_t.root, f"batch_id={run_id}")).count()
-    n_wages = spark.read.schema(SCHEMAS["wages"]).parquet(here(wages_t.root, f"batch_id={run_id}")).count()
-    return n_costs, n_wages
+    runs = Runs(spark, store_dir)
+    costs_t, wages_t = (BatchTable(runs, os.path.join(store_dir, n), SCHEMAS[n]) for n in ("costs", "wages"))
+    with runs.run(run_id) as new:
+        if new:
+            new_costs, new_wages = new_costs_and_wages(b.costs, b.pairs, costs_t.read(before=run_id))
+            costs_t.write(new_costs, run_id)
+            wages_t.write(new_wages, run_id)
+    added = [part(run_id, runs.finished()[run_id])]
+    return costs_t.read_parts(added).count(), wages_t.read_parts(added).count()

@@ -19,7 +19,7 @@ from crewbooks.operators.corrections import match_price_changes
 from crewbooks.operators.pricing import price_jobs
 from crewbooks.sources.schemas import MONEY, SCHEMAS
 from crewbooks.sources.tables import read_table
-from crewbooks.streaming.store import BatchTable, path_exists, run_available, source_stream
+from crewbooks.streaming.store import BatchTable, Runs, run_available, source_stream
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("job_id", T.LongType()), T.StructField("cost", MONEY),
@@ -32,18 +32,20 @@ class PriceChangeStream:
 
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str):
         self.spark, self.tables_dir = spark, tables_dir
-        self.base_path = os.path.join(out_dir, "base")
-        self.log_t = BatchTable(spark, os.path.join(out_dir, "changes"), CHANGE_SCHEMA)
+        self.runs, self.started = Runs(spark, out_dir), Runs(spark, os.path.join(out_dir, "start"))
+        self.log_t = BatchTable(self.runs, os.path.join(out_dir, "changes"), CHANGE_SCHEMA)
+        self.base_t = BatchTable(self.started, os.path.join(out_dir, "base"), CHANGE_SCHEMA)
 
     def init(self) -> "PriceChangeStream":
-        if not path_exists(self.spark, os.path.join(self.base_path, "_SUCCESS")):
-            self._prices().write.mode("append").parquet(self.base_path)
-        self.log_t.init()
+        """Store the prices that changes start from, unless they are stored."""
+        with self.started.run(0) as new:
+            if new:
+                self.base_t.write(self._prices(), 0)
         return self
 
     def base(self) -> DataFrame:
         """The stored prices and those of jobs entered since."""
-        stored = self.spark.read.schema(CHANGE_SCHEMA).parquet(self.base_path)
+        stored = self.base_t.read()
         new = self._prices().join(stored.select("job_id"), "job_id", "left_anti")
         return stored.unionByName(new)
 
@@ -52,15 +54,20 @@ class PriceChangeStream:
         return price_jobs(t["jobs"], t["expendables"], t["job_types"]).withColumn("last_change_id", F.lit(None).cast("bigint"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self.runs.run(batch_id) as new:
+            if new:
+                self.log_t.write(self._winners(batch), batch_id)
+
+    def _winners(self, batch: DataFrame) -> DataFrame:
+        """The last change of each job in the batch."""
         jobs = read_table(self.spark, self.tables_dir, "jobs")
         m = match_price_changes(batch.dropDuplicates(["change_id"]), jobs, self.base())
-        win = (
+        return (
             m.where(F.col("status") == "applicable")
             .groupBy("job_id")
             .agg(F.max(F.struct("change_id", "cost")).alias("w"))
             .select("job_id", F.col("w.cost").alias("cost"), F.col("w.change_id").alias("last_change_id"))
         )
-        self.log_t.write(win, batch_id)
 
     def current(self) -> DataFrame:
         """The prices table now: ``job_id, cost, last_change_id``."""
@@ -82,9 +89,7 @@ def run_price_change_stream(
     spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str,
     file_glob: str | None = None, max_files_per_trigger: int | None = None,
 ) -> PriceChangeStream:
-    handler = PriceChangeStream(spark, tables_dir, out_dir)
-    if not path_exists(spark, handler.log_t.root):
-        handler.init()
+    handler = PriceChangeStream(spark, tables_dir, out_dir).init()
     stream = source_stream(spark, source_dir, SCHEMAS["price_changes"], file_glob, max_files_per_trigger)
     run_available(stream, handler, os.path.join(out_dir, "_checkpoint"))
     return handler

@@ -19,7 +19,7 @@ from crewbooks.operators.payroll import close_months, monthly_totals, requested_
 from crewbooks.plans.books import Books
 from crewbooks.sources.schemas import MONEY, SCHEMAS
 from crewbooks.sources.tables import read_table
-from crewbooks.streaming.store import BatchTable, path_exists, run_available, source_stream
+from crewbooks.streaming.store import BatchTable, Runs, run_available, source_stream
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("accepted", T.BooleanType()),
@@ -41,7 +41,7 @@ class IngestStream:
     """``foreachBatch`` handler ingesting each batch of job requests.
 
     Appends per batch: ``jobs``, ``expendables``, ``executants``,
-    ``costs``, ``wages``, ``outcomes``, ``rejected`` and, last, ``logs``.
+    ``costs``, ``wages``, ``outcomes``, ``rejected`` and ``logs``.
     """
 
     TABLES = {
@@ -52,12 +52,8 @@ class IngestStream:
 
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, now):
         self.spark, self.tables_dir, self.now = spark, tables_dir, now
-        self.t = {n: BatchTable(spark, os.path.join(out_dir, n), s) for n, s in self.TABLES.items()}
-
-    def init(self) -> "IngestStream":
-        for t in self.t.values():
-            t.init()
-        return self
+        self.runs = Runs(spark, out_dir)
+        self.t = {n: BatchTable(self.runs, os.path.join(out_dir, n), s) for n, s in self.TABLES.items()}
 
     def _stored(self, name: str, batch_id: int) -> DataFrame:
         """Stored rows of a table plus rows appended by earlier batches."""
@@ -66,6 +62,11 @@ class IngestStream:
         return base.unionByName(added)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self.runs.run(batch_id) as new:
+            if new:
+                self._process(batch, batch_id)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.t["outcomes"].read(before=batch_id).select("request_id")
         reqs = batch.join(seen, "request_id", "left_anti")
         tables = {n: self._stored(n, batch_id) for n in ("jobs", "expendables", "executants")}
@@ -92,8 +93,6 @@ def run_ingest_stream(
     file_glob: str | None = None, max_files_per_trigger: int | None = None,
 ) -> IngestStream:
     handler = IngestStream(spark, tables_dir, out_dir, now)
-    if not path_exists(spark, handler.t["outcomes"].root):
-        handler.init()
     stream = source_stream(spark, source_dir, SCHEMAS["job_requests"], file_glob, max_files_per_trigger)
     run_available(stream, handler, os.path.join(out_dir, "_checkpoint"))
     return handler
@@ -102,24 +101,26 @@ def run_ingest_stream(
 class CloseMonthStream:
     """``foreachBatch`` handler closing months for each batch of month
     requests. Writes every request row's outcome (``rows``), the closed
-    months (``monthly_wage``, ok rows only) and one log row per request
-    (``logs``); monthly rows of earlier batches count as closed."""
+    months (``monthly_wage``, ok rows only), one log row per request (``logs``)
+    and which requests it ``handled``, whether they closed anything or not;
+    monthly rows of earlier batches count as closed."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, now):
         self.spark, self.tables_dir, self.now = spark, tables_dir, now
-        self.rows_t = BatchTable(spark, os.path.join(out_dir, "rows"), CLOSE_SCHEMA)
-        self.monthly_t = BatchTable(spark, os.path.join(out_dir, "monthly_wage"), SCHEMAS["monthly_wage"])
-        self.logs_t = BatchTable(spark, os.path.join(out_dir, "logs"), SCHEMAS["logs"])
-
-    def init(self) -> "CloseMonthStream":
-        self.rows_t.init()
-        self.monthly_t.init()
-        self.logs_t.init()
-        return self
+        self.runs = Runs(spark, out_dir)
+        self.handled_t = BatchTable(self.runs, os.path.join(out_dir, "handled"), T.StructType([T.StructField("request_id", T.LongType())]))
+        self.rows_t = BatchTable(self.runs, os.path.join(out_dir, "rows"), CLOSE_SCHEMA)
+        self.monthly_t = BatchTable(self.runs, os.path.join(out_dir, "monthly_wage"), SCHEMAS["monthly_wage"])
+        self.logs_t = BatchTable(self.runs, os.path.join(out_dir, "logs"), SCHEMAS["logs"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.rows_t.read(before=batch_id).select("request_id").distinct()
-        reqs = batch.join(seen, "request_id", "left_anti")
+        with self.runs.run(batch_id) as new:
+            if new:
+                self._process(batch, batch_id)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        reqs = batch.join(self.handled_t.read(before=batch_id), "request_id", "left_anti")
+        self.handled_t.write(reqs.select("request_id").distinct(), batch_id)
         closed = self.monthly_t.read(before=batch_id)
         # Only the requested months are totalled, from the books as they are now.
         books = Books.read(self.spark, self.tables_dir)
@@ -165,8 +166,6 @@ def run_close_month_stream(
     file_glob: str | None = None, max_files_per_trigger: int | None = None,
 ) -> CloseMonthStream:
     handler = CloseMonthStream(spark, tables_dir, out_dir, now)
-    if not path_exists(spark, handler.rows_t.root):
-        handler.init()
     stream = source_stream(spark, source_dir, SCHEMAS["month_requests"], file_glob, max_files_per_trigger)
     run_available(stream, handler, os.path.join(out_dir, "_checkpoint"))
     return handler

@@ -74,8 +74,8 @@ def test_costing_stream_matches_batch(spark, sf0001, books, scratch):
     assert rows_of_spark(h.alerts_t.read()) == rows_of_spark(alerts)
     mats = read_table(spark, sf0001, "expendables")
     orphans = mats.join(books["jobs"].select(F.col("id").alias("job_id")), "job_id", "left_anti").select(*mats.columns)
-    assert rows_of_spark(h.stragglers_t.read().dropDuplicates(["id"])) == rows_of_spark(orphans)
-    w = run_wage_stream(spark, h.prices_t.root, sf0001, os.path.join(scratch, "split"))
+    assert rows_of_spark(h.stragglers_t.read()) == rows_of_spark(orphans)
+    w = run_wage_stream(spark, h.prices_t, sf0001, os.path.join(scratch, "split"))
     assert rows_of_spark(w.wages_t.read()) == rows_of_spark(books.wages)
 
 

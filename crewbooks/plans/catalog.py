@@ -17,7 +17,7 @@ from crewbooks.operators.crew import crew_size_per_job as _crew_size_per_job
 from crewbooks.operators.crew import resolve_crew as _resolve_crew
 from crewbooks.operators.payroll import close_months, monthly_totals
 from crewbooks.operators.pricing import material_length as _material_length
-from crewbooks.plans import reports, views
+from crewbooks.plans import reports, stages, views
 from crewbooks.plans.books import Books
 from crewbooks.sources.tables import LOADED_TABLES, load_tables
 
@@ -383,6 +383,17 @@ def suggest_prices_for_unpriced_jobs(spark, data_dir):
         "job_id", "type_name", "camera", "length_sum", "suggested_cost", "basis", "samples")
 
 
+def settle_corrected_jobs(spark, data_dir):
+    """Pay of every crew after price and wage corrections, with manual wages
+    only where the job's price covers them."""
+    return stages.settle_corrections(spark, data_dir, _stream_dir(spark, "settled"))["wages"]
+
+
+def rebuild_payroll(spark, data_dir):
+    """Every worker's pay per month, from the raw tables to the corrections."""
+    return stages.rebuild_payroll(spark, data_dir, _stream_dir(spark, "payroll"), DEFAULT_NOW)["monthly_wage"]
+
+
 # Streams -------------------------------------------------------------------
 # Each stream reads the table's file from the data folder as a file stream,
 # runs until everything available is processed, and returns the final table

@@ -113,27 +113,38 @@ def _could_link(shared: Column, one: Column, two: Column, percent: int) -> Colum
     return shared * 100 >= (one + two - shared) * percent
 
 
-def possible_rows(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of bands that hold several groups, with each document's set
-    size ``n`` and how many of its shingles another such document has too
-    (``common``). A document that can't reach the overlap with these alone
-    has no partner left to find, whatever the size of its band, and goes."""
-    placed = members.join(groups.withColumnRenamed("id", "head"), "head", "left").select(
-        "band", "head", F.coalesce("component_id", "head").alias("grp"))
+def _split(rows: DataFrame, *more: Column) -> DataFrame:
+    """The rows of bands that hold several groups."""
+    per = rows.groupBy("band").agg(F.min("grp").alias("x"), F.max("grp").alias("y"), *more).where("x < y").drop("x", "y")
+    return rows.join(per, "band")
+
+
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the group of each document."""
+    named = groups.select(F.col("id").alias("head"), F.col("component_id").alias("grp"))
+    return rows.drop("grp").join(named, "head", "left").withColumn("grp", F.coalesce("grp", "head"))
 
-    def split(rows: DataFrame, *more: Column) -> DataFrame:
-        per = rows.groupBy("band").agg(F.min("grp").alias("x"), F.max("grp").alias("y"), *more).where("x < y").drop("x", "y")
-        return rows.join(per, "band")
 
-    rows = stored(split(placed), "open_bands")
+def with_common(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of bands that hold several groups, with each document's set
+    size ``n`` and how many of its shingles another such document has too
+    (``common``)."""
+    rows = stored(_split(_grouped(members.select("band", "head"), groups)), "open_bands")
     there = sets.join(rows.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
     alone = there.select("doc_id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("c"))
     alone = alone.where("c = 1").groupBy("head").agg(F.count(F.lit(1)).alias("alone"))
     sizes = there.select(F.col("doc_id").alias("head"), F.size("shingles").cast("long").alias("n")).join(alone, "head", "left")
-    sizes = sizes.select("head", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
-    sized = split(rows.join(sizes, "head"), F.min("n").alias("least"))
+    return rows.join(sizes.select("head", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")), "head")
+
+
+def possible_rows(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows of documents that may have a partner left to find in their band. One
+    that can't reach the overlap with its ``common`` shingles alone has
+    none, whatever the size of the band. Documents that have gone since they
+    were counted only make that bound safer."""
+    sized = _split(rows, F.min("n").alias("least"))
     fits = _could_link(F.col("common"), F.col("n"), F.greatest("least", "common"), percent)
-    return stored(split(sized.where(fits).drop("least")), "open_bands")
+    return stored(_split(sized.where(fits).drop("least")), "open_bands")
 
 
 def _leads(rows: DataFrame) -> DataFrame:
@@ -205,8 +216,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = stored(shingles_of(texts), "shingles")
     # 4. and 5. Confirm them and join them to groups, then look across groups.
     groups = components(stored(confirmed(stars, sets, percent), "links"))
+    open_rows = with_common(members, groups, sets)
     for search in (central_pairs, all_pairs):
-        pairs = search(possible_rows(members, groups, sets, percent), sets, percent)
+        open_rows = possible_rows(_grouped(open_rows, groups), percent)
+        pairs = search(open_rows, sets, percent)
         more = stored(confirmed(pairs, sets, percent), "links")
         if more.take(1):
             # What is grouped already is linked as stars, which settle at once.

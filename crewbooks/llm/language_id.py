@@ -140,12 +140,17 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
         F.pmod("h", F.lit(1 << 20)) * F.col("total") < 2 * per_language * (1 << 20))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id"))
     ids = drawn.withColumn("r", rank).where(F.col("r") <= per_language)
-    sample = known.select("doc_id", "text", "lang").join(ids.select("doc_id"), "doc_id", "left_semi").select("text", "lang").toArrow()
+    sample = known.select("doc_id", "text", "lang").join(ids.select("doc_id"), "doc_id", "left_semi").toArrow()
+    sample = sample.select(["doc_id", "lang", "text"]).sort_by([(c, "ascending") for c in ("doc_id", "lang", "text")])  # fits depend on the order
     return fit(sample["text"].cast(pa.binary()).to_pylist(), sample["lang"].to_pylist(), frequencies, n)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
-    """Add ``language`` and ``confidence`` (0 to 1) to every row of ``docs``."""
+    """Add ``language`` and ``confidence`` (0 to 1) to every row of ``docs``.
+
+    A text that is null or empty, or has no letter, is :data:`UNKNOWN` with 0.
+    Columns of these two names give way to the new ones.
+    """
     def make():
         def work(texts):
             names, p = model.predict(texts)

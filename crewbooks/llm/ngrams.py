@@ -10,7 +10,7 @@ from crewbooks.llm.texts import BYTE_CODES, LOWER, join_texts
 
 _CODES = (BYTE_CODES >> np.uint64(32)).astype(np.uint32)[LOWER]
 _MAKE = np.uint32(0x85EBCA6B)
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDS = re.compile(r"[^\W\d_]+")
 
 
 def ngram_buckets(texts: list[bytes | None], sizes: tuple[int, ...], bits: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -36,4 +36,5 @@ def within(starts: np.ndarray, i: int, n: int) -> slice:
 
 
 def has_letter(text: bytes | None) -> bool:
-    return bool(text) and _LETTER.search(text.decode("utf-8")) is not None
+    """Whether a text has a letter; signs such as "½" and "②" are none."""
+    return bool(text) and any(c.isalpha() for m in _WORDS.finditer(text.decode("utf-8")) for c in m[0])

@@ -76,7 +76,7 @@ def _email(text: str, key: bytes) -> str:
 def _card(text: str, key: bytes) -> str:
     digits = re.sub("[^0-9]", "", text)
     if _luhn(digits[:-1]) != int(digits[-1]):
-        return _refill(text, _characters(digits, key, "account"))
+        return text
     new = _characters(digits[:-1], key, "card")
     return _refill(text, new + str(_luhn(new)))
 
@@ -118,9 +118,14 @@ def _date(text: str, key: bytes) -> str:
     return sep.join(parts if year_first else [parts[1], parts[2], parts[0]] if american else parts[::-1])
 
 
+#: Country codes of fewer than three digits.
+_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|")
+
+
 def _phone(text: str, key: bytes) -> str:
-    code = re.match(r"\+[0-9]{1,3}(?=[ .-])|", text)[0]
-    return code + _characters(text[len(code):], key, "phone")
+    """One number has one pseudonym, however its digits are grouped."""
+    code = _CODE.match(text)[0]
+    return code + _refill(text[len(code):], _characters(re.sub("[^0-9]", "", text[len(code):]), key, "phone"))
 
 
 #: The length of an account number (IBAN) in each country.
@@ -143,7 +148,7 @@ KINDS = {
     "phone": (r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z])|\+[0-9]{9,15}(?![0-9])"
               r"|(?<![0-9A-Za-z+])\+[0-9](?:[ .()/-]{0,3}[0-9]){7,14}(?![0-9])", _phone),
     "social": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda t, k: _characters(t, k, "social")),
-    "number": (r"(?<![0-9A-Za-z.])(?:[0-9]{4}(?P<s3>[ -])[0-9]{4}(?P=s3)[0-9]{4}(?P=s3)[0-9]{1,7}|[0-9]{9,19})(?![0-9A-Za-z])", _card),
+    "number": (r"(?<![0-9A-Za-z.])(?:[0-9]{4}(?P<s3>[ -])[0-9]{4}(?P=s3)[0-9]{4}(?P=s3)[0-9]{1,7}|[0-9]{12,19})(?![0-9A-Za-z])", _card),
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
 #: Lines without any of these hold nothing to find.
@@ -152,7 +157,7 @@ _SIGNS = re.compile(r"@|[0-9]")
 
 def pseudonymise(text: str, key: bytes, new=None) -> tuple[str, int]:
     """``text`` with its personal data replaced, and how many values were.
-    Numbers in the form of a date, address or account that are none stay."""
+    Numbers in the form of a date, address, account or card that are none stay."""
     new = new or (lambda kind, value: KINDS[kind][1](value, key))
     count = 0
 

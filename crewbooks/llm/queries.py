@@ -7,6 +7,7 @@ Each function takes (spark, data_folder) and returns one row per document
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,9 +72,10 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key() -> str:
-    """The secret that pseudonyms depend on: PSEUDONYM_KEY, or a fixed text
-    good only for trying things out."""
-    return os.environ.get("PSEUDONYM_KEY", "not a secret")
+    """The secret that pseudonyms depend on: PSEUDONYM_KEY, which links equal
+    values across runs, or else a new random one, known to nobody, which links
+    them within this run."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from crewbooks.llm import (
     toxicity,
     url_filter,
 )
+from crewbooks.llm.queries import pseudonym_key
 
 SCHEMA = "doc_id long, text string, lang string, ids string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -229,3 +230,29 @@ def test_classifiers_on_held_out_texts(spark):
     named = language_id.identify_languages(every, language_id.train(known)).collect()
     assert all(r.language == r.lang for r in named if r.doc_id < 900)
     assert {r.language for r in named if r.doc_id >= 900} == {"und"}
+
+
+def test_one_phone_number_has_one_pseudonym():
+    forms = ["+49 30 12345678", "+493012345678", "+49 (30) 1234-5678"]
+    new = [pseudonyms.pseudonymise(f"call {f} now", b"k" * 32)[0] for f in forms]
+    assert all(n != f"call {f} now" and "+49" in n for n, f in zip(new, forms, strict=True))
+    assert len({re.sub("[^0-9]", "", n) for n in new}) == 1
+
+
+def test_numbers_that_are_no_cards_stay():
+    for text in ("Population 1380004385", "no card: 4111 1111 1111 1112", "order 123456789012"):
+        assert pseudonyms.pseudonymise(text, b"k" * 32) == (text, 0)
+
+
+def test_a_missing_key_is_a_new_secret(monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    assert len(pseudonym_key()) == 64 and pseudonym_key() != pseudonym_key()
+    monkeypatch.setenv("PSEUDONYM_KEY", "mine")
+    assert pseudonym_key() == "mine"
+
+
+def test_languages_ignore_row_order_and_signs(spark):
+    rows = [(i, prose(i, 30) + [" the of and", " der und die"][i % 2], ["en", "de"][i % 2], "") for i in range(60)]
+    models = [language_id.train(spark.createDataFrame(r, SCHEMA)) for r in (rows, rows[::-1])]
+    assert models[0].temperature == models[1].temperature and np.array_equal(models[0].weights, models[1].weights)
+    assert models[0].predict(["½ ②".encode(), None, b"", b"the of"])[0] == ["und", "und", "und", "en"]

@@ -369,18 +369,16 @@ def approx_price_quantiles_by_type(spark, data_dir):
 
 
 def suggest_prices_for_unpriced_jobs(spark, data_dir):
-    """Suggested prices for jobs whose price is still missing after the
-    manual price changes, learnt from the manually priced jobs."""
+    """Suggested prices for jobs that neither the tariff nor the office has
+    priced, learnt from those that the office has priced by hand."""
     from crewbooks.operators import suggest
     b = _books(spark, data_dir)
-    corrected = corrections.apply_price_changes(b.costs, b["price_changes"], b["jobs"])
-    model = suggest.fit(suggest.training_rows(b.priced, corrected))
-    missing = corrected.where(F.col("cost").isNull()).select("job_id")
-    targets = b.priced.join(missing, "job_id", "left_semi").select(
-        "job_id", "types", "type_name", "camera", "length_sum")
-    out = suggest.suggest(targets, model)
-    return targets.join(out, "job_id").select(
-        "job_id", "type_name", "camera", "length_sum", "suggested_cost", "basis", "samples")
+    by_hand = load_tables(spark, data_dir, ["hand_prices"])["hand_prices"]
+    featured = suggest.with_features(b.priced, b.pairs)
+    model = suggest.learn(suggest.examples(featured, by_hand))
+    changed = corrections.apply_price_changes(b.costs, b["price_changes"], b["jobs"])
+    missing = changed.where(F.col("cost").isNull()).join(by_hand.where("cost >= 0"), "job_id", "left_anti")
+    return suggest.suggest(featured.join(missing.select("job_id"), "job_id", "left_semi"), model)
 
 
 def settle_corrected_jobs(spark, data_dir):

@@ -95,6 +95,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("address", T.StringType()),
         ("wage", MONEY),
     ),
+    "hand_prices": _struct(
+        ("price_id", T.LongType()),
+        ("priced_at", TS),
+        ("job_id", T.LongType()),
+        ("cost", MONEY),
+    ),
     # Derived tables.
     "costs": _struct(("job_id", T.LongType()), ("cost", MONEY)),
     "wages": _struct(

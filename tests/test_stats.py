@@ -3,13 +3,12 @@ suggestions against held-out manual prices."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import functions as F
 
-from crewbooks.operators import corrections, stats, suggest
+from crewbooks.operators import stats, suggest
 from crewbooks.plans import catalog
 from crewbooks.plans.books import Books
+from crewbooks.sources.tables import read_table
 from crewbooks.functions.text import site_key
 
 
@@ -47,16 +46,27 @@ def test_quantiles_rank_error(spark, sf001):
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
 
 
-def test_suggestions_beat_one_overall_median(spark, data_root):
+def test_suggestions_beat_the_median_of_the_type(spark, data_root):
     b = Books.read(spark, f"{data_root}/sf0.1")
-    corrected = corrections.apply_price_changes(b.costs, b["price_changes"], b["jobs"])
-    rows = suggest.training_rows(b.priced, corrected)
-    held = F.pmod(F.xxhash64("job_id"), F.lit(5)) == 0
-    train, test = rows.where(~held), rows.where(held)
-    model = suggest.fit(train)
-    pred = suggest.suggest(test.join(b.priced.select("job_id", "length_sum"), "job_id"), model)
-    scored = test.join(pred, "job_id").select("manual_cost", "suggested_cost").collect()
-    overall = train.agg(F.percentile_approx("manual_cost", 0.5)).first()[0]
-    err = sum(abs(r.manual_cost - r.suggested_cost) for r in scored) / len(scored)
-    base = sum(abs(r.manual_cost - Decimal(overall)) for r in scored) / len(scored)
-    assert len(scored) > 100 and err < base
+    by_hand = read_table(spark, f"{data_root}/sf0.1", "hand_prices")
+    held = F.pmod(F.xxhash64("job_id", F.lit("test")), F.lit(4)) == 0
+    featured = suggest.with_features(b.priced, b.pairs)
+    known = suggest.examples(featured, by_hand.where(~held))
+    rows = suggest.suggest(featured, suggest.learn(known)).join(by_hand.where(held & (F.col("cost") >= 0)), "job_id")
+    medians = {r[0]: r[1] for r in known.groupBy("types").agg(F.median("y")).collect()}
+    types = b["jobs"].select(F.col("id").alias("job_id"), "types")
+    scored = [(r.types, float(r.cost), float(r.suggested_cost), float(r.typical_error)) for r in rows.join(types, "job_id").collect()]
+    for kind in (5, 6):  # the types priced by hand
+        some = [r for r in scored if r[0] == kind]
+        error = sum(abs(y - x) for _, y, x, _ in some) / len(some)
+        assert len(some) > 500 and error < 0.6 * sum(abs(y - medians[kind]) for _, y, *_ in some) / len(some)
+        assert 0.7 < error / (sum(e for *_, e in some) / len(some)) < 1.4  # the error stated
+    assert all(x >= 0 for _, _, x, _ in scored)
+
+
+def test_suggestions_without_examples(spark, sf0001):
+    b = Books.read(spark, sf0001)
+    featured = suggest.with_features(b.priced, b.pairs)
+    none = read_table(spark, sf0001, "hand_prices").limit(0)
+    out = suggest.suggest(featured, suggest.learn(suggest.examples(featured, none)))
+    assert out.count() == b.priced.count() and out.where("samples <> 0 OR suggested_cost IS NOT NULL").count() == 0

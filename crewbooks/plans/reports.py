@@ -15,6 +15,7 @@ from crewbooks.functions.calendar import in_month, in_range, month_name, month_n
 from crewbooks.functions.dims import bounded_broadcast
 from crewbooks.functions.text import fold, full_name, site_key
 from crewbooks.operators.crew import crew_size
+from crewbooks.operators.payroll import split_wages
 from crewbooks.operators.pricing import LENGTH_COLUMNS, materials_rows
 from crewbooks.operators.stats import top_k_per_group
 from crewbooks.plans.books import Books
@@ -24,7 +25,7 @@ from crewbooks.sources.schemas import MONEY_SUM
 def job_overview(b: Books) -> DataFrame:
     """One line per complete job: it has a price row (NULL prices stay) and
     a crew. Jobs lacking either are left out."""
-    crew = crew_size(b.known_pairs).select(F.col("job").alias("job_id"), "worker_count")
+    crew = crew_size(b.pairs).select(F.col("job").alias("job_id"), "worker_count")
     return b.priced.join(crew, "job_id").select(
         "job_id", "date", "address", "comment", "type_name", "length_sum",
         F.col("camera").alias("camera_count"), "cost", "worker_count", "is_paid",
@@ -53,20 +54,18 @@ def incomplete_jobs(b: Books) -> DataFrame:
 
 def missing_costs(b: Books) -> DataFrame:
     """Priced jobs whose price is NULL, to be priced by hand."""
-    jobs = b["jobs"].select(F.col("id").alias("job_id"), "date", "address")
-    return b.costs.where(F.col("cost").isNull()).join(jobs, "job_id").select(
-        "job_id", "date", "address", "cost"
-    )
+    return b.priced.where(F.col("cost").isNull()).select("job_id", "date", "address", "cost")
 
 
 def missing_wages(b: Books, worker_id: int | None = None) -> DataFrame:
     """Wage rows with no amount, with job date, site and worker's full name."""
-    w = b.wages.where(F.col("wage").isNull())
+    # Only a missing price gives missing wages.
+    unpriced = b.priced.where(F.col("cost").isNull()).select("job_id", "cost", "date", "address")
+    w = split_wages(unpriced, b.pairs, carry=("date", "address"))
     if worker_id is not None:
         w = w.where(F.col("worker_id") == F.lit(worker_id))
-    jobs = b["jobs"].select(F.col("id").alias("job_id"), "date", "address")
     workers = b["workers"].select(F.col("id").alias("worker_id"), full_name().alias("worker"))
-    return w.join(jobs, "job_id").join(workers, "worker_id").select(
+    return w.join(workers, "worker_id").select(
         "job_id", "worker_id", "date", "address", "worker", "wage"
     )
 
@@ -75,7 +74,7 @@ def _crew_with_jobs(b: Books) -> DataFrame:
     """Known crew pairs with the job date and the worker's first name."""
     jobs = b["jobs"].select(F.col("id").alias("job"), "date")
     workers = b["workers"].select(F.col("id").alias("worker"), "name")
-    return b.known_pairs.join(jobs, "job").join(workers, "worker")
+    return b.pairs.join(jobs, "job").join(workers, "worker")
 
 
 def jobs_per_worker_month(b: Books, worker_id: int | None = None) -> DataFrame:
@@ -101,7 +100,7 @@ def jobs_per_worker_month_by_id(b: Books) -> DataFrame:
         F.col("worker").alias("worker_id"),
         F.year("date").alias("year"),
         F.month("date").alias("month"),
-    ).agg(F.count_distinct("job").alias("job_count"))
+    ).agg(F.count("*").alias("job_count"))
 
 
 def _wages_in_range(b: Books, start, end) -> DataFrame:
@@ -175,11 +174,8 @@ def unpaid_jobs_receivable(b: Books) -> DataFrame:
 
 def revenue_by_month_and_type(b: Books) -> DataFrame:
     """Job prices per calendar month and job type."""
-    jobs = b["jobs"].select(F.col("id").alias("job_id"), "date", "types")
-    types = bounded_broadcast(b["job_types"].select(F.col("id").alias("types"), F.col("name").alias("type_name")))
     return (
-        b.costs.join(jobs, "job_id").join(types, "types")
-        .groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "type_name")
+        b.priced.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "type_name")
         .agg(
             F.sum("cost").cast(MONEY_SUM).alias("revenue"),
             F.count("cost").alias("priced_jobs"),
@@ -285,7 +281,7 @@ def monthly_payroll_by_worker_id(closed: DataFrame, b: Books) -> DataFrame:
     c = _crew_with_jobs(b).where(F.col("date").isNotNull())
     counts = c.groupBy(
         F.col("worker").alias("worker_id"), F.year("date").alias("year"), F.month("date").alias("month")
-    ).agg(F.count_distinct("job").alias("job_count"))
+    ).agg(F.count("*").alias("job_count"))
     rows = closed.select(
         "worker_id", "year", month_number("month").alias("month"),
         F.col("wage_month").alias("net_wage"), F.col("wage_for_bill").alias("gross_wage"),

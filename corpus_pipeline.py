@@ -2,17 +2,22 @@
 
 Each stage takes (spark, documents so far, data folder) and returns a
 DataFrame, which is written as Parquet and read again for the next one. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. Null and empty texts pass
+through all stages; empty tables give empty results.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewbooks.llm import bpe, decontamination, near_duplicates, pseudonyms, toxicity
 from crewbooks.llm.queries import TOXIC, pseudonym_key, read
 from crewbooks.llm.stored import stored
 
+#: A benchmark item of so many words is no chance find in a text.
+TELLING_WORDS = 8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
@@ -27,8 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontamination.find_benchmark_items(docs, read(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    """Documents that hold no benchmark item of :data:`TELLING_WORDS` or more.
+    Shorter ones, such as "Yes", stand in many texts that never saw a benchmark."""
+    items = read(spark, data_dir, "benchmark").where(F.regexp_count("text", F.lit(r"\S+")) >= TELLING_WORDS)
+    found = decontamination.find_benchmark_items(docs, items).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -21,7 +21,7 @@ from crewbooks.llm import id_coder
 from crewbooks.llm.bpe import encoder, read_spec
 from crewbooks.llm.texts import list_array
 
-FRAME_IDS = 2 << 20  # a frame closes at the document that reaches this many ids
+FRAME_IDS = 4 << 20  # a frame closes at the document that reaches this many ids
 ROWS = 2000  # documents handed on at a time when reading
 FRAME = ("part int, frame int, n_tokens long, doc_ids array<long>, doc_tokens array<int>, "
          "coded binary, block_bytes array<int>, block_crc32 array<long>")

@@ -49,7 +49,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
                 names.append(doc)
-                ids.append((enc.encode(text) if text else b"") + end)
+                ids.append((enc.ids(text) if text else b"") + end)
                 held += len(ids[-1]) // 4
                 if held >= FRAME_IDS:
                     yield frame(number, names, ids)

@@ -387,6 +387,17 @@ def settle_corrected_jobs(spark, data_dir):
     return stages.settle_corrections(spark, data_dir, _stream_dir(spark, "settled"))["wages"]
 
 
+def fill_missing_prices(spark, data_dir):
+    """Jobs that the tariff can't price, with their last hand-set price and the
+    share of each of their crew."""
+    return stages.fill_missing_prices(spark, data_dir, _stream_dir(spark, "filled"), DEFAULT_NOW)["missing"]
+
+
+def money_change_log(spark, data_dir):
+    """Every amount that each price and wage has held, version by version."""
+    return stages.log_money(spark, data_dir, _stream_dir(spark, "money"))
+
+
 def rebuild_payroll(spark, data_dir):
     """Every worker's pay per month, from the raw tables to the corrections."""
     return stages.rebuild_payroll(spark, data_dir, _stream_dir(spark, "payroll"), DEFAULT_NOW)["monthly_wage"]

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("job_types", "workers", "jobs", "expendables", "executants",
-          "job_requests", "month_requests", "price_changes", "wage_changes")
+          "job_requests", "month_requests", "price_changes", "wage_changes", "hand_prices")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

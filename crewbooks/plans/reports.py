@@ -15,7 +15,7 @@ from crewbooks.functions.calendar import in_month, in_range, month_name, month_n
 from crewbooks.functions.dims import bounded_broadcast
 from crewbooks.functions.text import fold, full_name, site_key
 from crewbooks.operators.crew import crew_size
-from crewbooks.operators.payroll import split_wages
+from crewbooks.operators.payroll import CLOSE_ALL_MONTHS_SQL, split_wages
 from crewbooks.operators.pricing import LENGTH_COLUMNS, materials_rows
 from crewbooks.operators.stats import top_k_per_group
 from crewbooks.plans.books import Books
@@ -487,3 +487,8 @@ WORKER_PAY_BY_TYPE_SQL = _fill(WORKER_PAY_BY_TYPE_SQL)
 UNPAID_JOBS_RECEIVABLE_SQL = _fill(UNPAID_JOBS_RECEIVABLE_SQL)
 REVENUE_BY_MONTH_AND_TYPE_SQL = _fill(REVENUE_BY_MONTH_AND_TYPE_SQL)
 MONTHLY_PAYROLL_BY_WORKER_ID_SQL = _fill(MONTHLY_PAYROLL_BY_WORKER_ID_SQL)
+
+PAYROLL_BY_MONTH_SQL = f"""
+SELECT year, month, count(*) AS workers, sum(wage_month) AS net_total, sum(wage_for_bill) AS gross_total
+FROM ({CLOSE_ALL_MONTHS_SQL}) GROUP BY year, month
+"""

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crewbooks.llm import bit_mixer, text_scores, topics
 
@@ -56,6 +57,20 @@ def test_scores(spark, learnt, monkeypatch, common):
     assert score[11] > score[12]  # nor these letters
 
 
+def test_every_passage_counts(spark):
+    """Short texts that the corpus has are told from the same words backwards,
+    all of them; among the texts learnt, those that are there twice."""
+    texts = [prose(100 + i, 40, "aeinrst") for i in range(30)]
+    corpus = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts + texts[:15])], SCHEMA)
+    model = text_scores.train(corpus)
+    asked = texts + [" ".join(reversed(t.split())) for t in texts]
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(asked)], SCHEMA)
+    score = {r.doc_id: r.score for r in text_scores.score_texts(docs, model).collect()}
+    assert all(score[i] > 0.5 * score[i + 30] for i in range(30))
+    own = {r.doc_id: r.score for r in text_scores.score_texts(docs, model, learnt=F.col("doc_id") < 30).collect()}
+    assert [own[i] > 0.5 * score[i + 30] for i in range(30)] == [True] * 15 + [False] * 15
+
+
 def test_a_model_of_nothing(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = text_scores.train(none)

@@ -9,7 +9,7 @@ from crewbooks.functions.json_lists import is_bad_list, name_list
 from crewbooks.functions.text import full_name
 
 
-def crew_pairs(executants: DataFrame, workers: DataFrame, jobs: DataFrame | None = None) -> DataFrame:
+def crew_pairs(executants: DataFrame, workers: DataFrame, jobs: DataFrame | None = None, parts: int | None = None) -> DataFrame:
     """Distinct ``(worker, job)`` pairs whose worker is a known worker
     (and, if ``jobs`` is given, whose job is a known job).
 
@@ -17,7 +17,7 @@ def crew_pairs(executants: DataFrame, workers: DataFrame, jobs: DataFrame | None
     pairs are hash-partitioned by ``job`` before removing repeats: a crew
     has a handful of workers, so ``job`` spreads evenly (unlike ``worker``,
     where a foreman holds a large share), and the crew counts and joins on
-    ``job`` that follow need no further shuffle.
+    ``job`` that follow need no further shuffle. ``parts`` fixes their number.
     """
     pairs = executants.select("worker", "job").where(
         F.col("worker").isNotNull() & F.col("job").isNotNull()
@@ -25,7 +25,7 @@ def crew_pairs(executants: DataFrame, workers: DataFrame, jobs: DataFrame | None
     pairs = pairs.join(workers.select(F.col("id").alias("worker")), "worker", "left_semi")
     if jobs is not None:
         pairs = pairs.join(jobs.select(F.col("id").alias("job")), "job", "left_semi")
-    return pairs.repartition("job").distinct()
+    return (pairs.repartition(parts, "job") if parts else pairs.repartition("job")).distinct()
 
 
 def crew_size(pairs: DataFrame) -> DataFrame:

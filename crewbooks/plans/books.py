@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbooks.functions.money import NET_PERCENT
+from crewbooks.functions.spread import parts_for, spread
 from crewbooks.operators.crew import crew_pairs
 from crewbooks.session import checkpoint_root
 from crewbooks.operators.payroll import monthly_totals, split_wages
@@ -51,7 +52,7 @@ class Books:
     def priced(self) -> DataFrame:
         """Priced jobs with their job, type and materials columns."""
         t = self.tables
-        return priced_jobs(t["jobs"], t["expendables"], t["job_types"])
+        return priced_jobs(spread(t["jobs"], "id"), t["expendables"], t["job_types"])
 
     @cached_property
     def costs(self) -> DataFrame:
@@ -61,7 +62,7 @@ class Books:
     @cached_property
     def pairs(self) -> DataFrame:
         """Distinct crew pairs of known workers."""
-        return crew_pairs(self.tables["executants"], self.tables["workers"])
+        return crew_pairs(self.tables["executants"], self.tables["workers"], parts=parts_for(self.tables["executants"]))
 
     @cached_property
     def known_pairs(self) -> DataFrame:

@@ -2,24 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from crewbooks.session import stored
 
-from crewbooks.session import work_dir
-
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the session's shared checkpoint
-    folder and read it back. Later steps read only the columns they need,
-    and nothing is computed again if an executor is lost. The shuffle files
-    of the write have no further use, so Spark is told to free them."""
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from crewbooks.functions import spread
+from crewbooks.operators import quality
 from crewbooks.plans.books import Books
+from crewbooks.sources.tables import LOADED_TABLES, load_tables
 
 
 def test_no_task_gets_too_many_crew_rows(spark, monkeypatch):
@@ -15,3 +17,23 @@ def test_no_task_gets_too_many_crew_rows(spark, monkeypatch):
     pairs = Books({"executants": crew, "workers": spark.range(7)}).pairs
     rows = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows) == 20_000 and max(rows) < 2000
+
+
+ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+def test_bulk_load_merges_partitions_only_up_to_a_small_size(spark, sf0001, monkeypatch):
+    seen, screen = [], quality.screen_table
+    monkeypatch.setattr(quality, "screen_table", lambda *a: seen.append(spark.conf.get(ADVISORY, None)) or screen(*a))
+    quality.screen_tables(spark, load_tables(spark, sf0001, LOADED_TABLES))
+    assert seen == [spread.MERGED] * 5 and spark.conf.get(ADVISORY, None) is None
+
+
+def test_a_size_set_by_the_session_stays(spark):
+    spark.conf.set(ADVISORY, "8m")
+    try:
+        with spread.small_tasks(spark):
+            assert spark.conf.get(ADVISORY) == "8m"
+        assert spark.conf.get(ADVISORY) == "8m"
+    finally:
+        spark.conf.unset(ADVISORY)

@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewbooks.functions.dims import bounded_broadcast
+from crewbooks.functions.dims import bounded_broadcast, is_small
+from crewbooks.functions.spread import small_tasks
 from crewbooks.operators.new_jobs import with_keys
 from crewbooks.operators.quality import REFERENCES, UNIQUE_KEYS, domain_reasons, key_columns, required_reasons
-from crewbooks.session import checkpoint_root
+from crewbooks.session import stored as keep
 from crewbooks.sources.tables import LOADED_TABLES
 
 
@@ -33,7 +34,7 @@ def stored_holders(stored: DataFrame, batch: DataFrame, table: str) -> DataFrame
     for key in ("id", *UNIQUE_KEYS[table]):
         mine, names = _keyed(batch, table, key)
         theirs, _ = _keyed(stored, table, key)
-        wanted = bounded_broadcast(mine.select(*names).distinct())
+        wanted = bounded_broadcast(mine.select(*names))
         holders = theirs.join(wanted, names, "left_semi").groupBy(*names).agg(F.min("id").alias("held_by"))
         found.append(mine.join(holders, names).select("id", "held_by"))
     return reduce(DataFrame.unionByName, found).groupBy("id").agg(F.min("held_by").alias("held_by"))
@@ -54,20 +55,22 @@ def judge_batch(stored: dict[str, DataFrame], batch: DataFrame, table: str, new_
 
     A reference must name a stored row or one of ``new_parents`` (ids accepted
     from the same batch). Keys with a NULL part never collide; an address is
-    compared ignoring case. Rows that share an id are taken for copies.
+    compared ignoring case. Rows that share an id are taken for copies. Each step
+    that several others read is stored first.
     """
     cols = batch.columns
     rows = batch.groupBy(*cols).agg(F.count("*").alias("_n"))
     orphan = F.lit(False)
     for col, parent in REFERENCES.get(table, ()):
         ids = stored[parent].select("id").unionByName(new_parents[parent].select("id")).withColumnRenamed("id", col)
-        rows = rows.join(with_keys(ids, batch, [col]).withColumn(f"_has_{col}", F.lit(True)), col, "left")
+        known = F.broadcast(ids.distinct()) if is_small(ids) else with_keys(ids, batch, [col])
+        rows = rows.join(known.select(col, F.lit(True).alias(f"_has_{col}")), col, "left")
         orphan = orphan | F.col(f"_has_{col}").isNull()
     broken = [F.exists(F.array(*r), lambda x: x.isNotNull()) for r in (required_reasons(table), domain_reasons(table))]
     reason = F.when(broken[0], "required").when(broken[1], "domain").when(orphan, "unknown_parent")
-    rows = rows.select(*cols, "_n", reason.alias("reason"))
+    rows = keep(rows.select(*cols, "_n", reason.alias("reason")), "batch_rows")
     fit = rows.where("reason IS NULL").select(*cols)
-    old = stored_holders(stored[table], fit, table)
+    old = keep(stored_holders(stored[table], fit, table), "held")
     held = old.unionByName(batch_holders(fit.join(old, "id", "left_anti"), table))
     rows = rows.join(held, "id", "left")
     fails = F.col("reason").isNotNull()
@@ -91,8 +94,8 @@ def judge_tables(stored: dict[str, DataFrame], batch: dict[str, DataFrame]) -> t
     first, and all refused ones. Stored rows are neither checked nor changed."""
     accepted, refused = {}, []
     for table in LOADED_TABLES:
-        checkpoint_root(batch[table].sparkSession)
-        judged = judge_batch(stored, batch[table], table, accepted).checkpoint()  # read by the tables that follow
+        with small_tasks(batch[table].sparkSession):
+            judged = keep(judge_batch(stored, batch[table], table, accepted), "judged")  # read by the tables that follow
         accepted[table] = judged.where("reason IS NULL").select(*batch[table].columns)
         refused.append(refused_rows(judged, table))
     return accepted, reduce(DataFrame.unionByName, refused)

@@ -51,6 +51,22 @@ def odd(data_root) -> str:
     return path
 
 
+@pytest.fixture
+def counted(spark):
+    """Gives a table back with a counter of the rows that are read from it."""
+    def count(df):
+        read = spark.sparkContext.accumulator(0)
+
+        def run(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        return df.mapInArrow(run, df.schema), read
+
+    return count
+
+
 @pytest.fixture
 def scratch():
     """A fresh folder for one test's output."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewbooks.operators.corrections import match_price_changes, match_wage_changes
+from crewbooks.session import stored
 
 KEYS = ("kind", "job_id", "worker_id")
 
@@ -21,7 +22,8 @@ def money_log(costs: DataFrame, wages: DataFrame, price_changes: DataFrame, wage
 
     Version 0 is the amount in ``costs`` or ``wages``. Each change that finds its
     row adds the next one, in order of ``change_id``, even if the amount stays
-    the same. Only rows with changes are sorted, by price or wage row.
+    the same. Only rows with changes are sorted, by price or wage row. The
+    changes that apply are found once and stored.
     """
     none = F.lit(None).cast("bigint").alias("worker_id")
     first = costs.select(F.lit("cost").alias("kind"), "job_id", none, F.col("cost").alias("amount"))
@@ -30,6 +32,7 @@ def money_log(costs: DataFrame, wages: DataFrame, price_changes: DataFrame, wage
     by_wage = match_wage_changes(wage_changes, jobs, workers, wages).where("status = 'applicable'")
     changes = by_price.select(F.lit("cost").alias("kind"), "job_id", none, F.col("cost").alias("amount"), "change_id", "changed_at").unionByName(
         by_wage.select(F.lit("wage").alias("kind"), "job_id", "worker_id", F.col("wage").alias("amount"), "change_id", "changed_at"))
+    changes = stored(changes, "changes")
 
     same = [F.col(f"f.{k}").eqNullSafe(F.col(f"c.{k}")) for k in KEYS]
     start = first.alias("f").join(changes.select(*KEYS).distinct().alias("c"), same, "left_semi")

@@ -106,6 +106,19 @@ def test_repeats_go_to_the_byte(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_short_texts_are_searched_for_repeats_together(monkeypatch):
+    texts = [None, b"", *(prose(k, 5 * k).encode() for k in range(1, 60)), b"x" * 700]
+    alone = [repeats.segments(t or b"", 100) for t in texts]
+    calls, search = [], repeats.segments
+    monkeypatch.setattr(repeats, "segments", lambda *a: calls.append(1) or search(*a))
+    _, offsets, own, anchors, starts, counts, places = repeats.segments_of_all(texts, 100)
+    assert len(calls) == 1
+    for i, one in enumerate(alone):
+        mine = own == i
+        got = anchors[mine], starts[mine] - offsets[i], counts[mine], places[mine] - offsets[i]
+        assert all(np.array_equal(a, b) for a, b in zip(got, one, strict=True))
+
+
 def shingles(text: str | None) -> frozenset:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
